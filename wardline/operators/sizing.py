@@ -1,0 +1,25 @@
+"""Size-checked broadcasting.
+
+Catalyst already broadcasts a join side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans from measured
+shuffle sizes, so most joins need no hint.  ``bounded_broadcast`` is for a
+side Spark cannot size up front (a derived table): it counts at most
+``max_rows + 1`` rows and hints a broadcast only when the bound holds, so a
+side that grows with the data falls back to a shuffled join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
