@@ -27,6 +27,7 @@ COMMITS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("through", T.LongType()),
 ])
 
 
@@ -59,11 +60,16 @@ class VersionedTable:
         return self.spark.read.schema(COMMITS).parquet(self.commits_path)
 
     def latest(self) -> tuple[int, str, int] | None:
+        head = self.head()
+        return (head["version"], head["path"], head["rows"]) if head else None
+
+    def head(self):
+        """The newest commit record, or None before the first commit."""
         commits = self._commits()
         if commits is None:
             return None
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return (row[0]["version"], row[0]["path"], row[0]["rows"]) if row else None
+        return row[0] if row else None
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -83,15 +89,18 @@ class VersionedTable:
         head = self.latest()
         return head[2] if head else 0
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and publish it; returns the row count."""
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None, through: int | None = None) -> int:
+        """Write ``df`` as the next version and publish it; returns the row count.
+
+        ``through`` records how far an incremental log has been folded in.
+        """
         head = self.latest()
         version = (head[0] + 1) if head else 1
         folder = f"{self.path}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         write_table(df, folder, partition_by)
         rows = self.spark.read.parquet(folder).count()
         record = self.spark.createDataFrame(
-            [(version, folder, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMITS)
+            [(version, folder, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), through)], COMMITS)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return rows
 
@@ -117,3 +126,58 @@ class RunLedger:
             .withColumn("run_id", F.lit(run_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id").parquet(self.path))
+
+
+class KeyedTable:
+    """A keyed table updated by upserts: merge on read, append on write.
+
+    Each upsert writes only its own rows, to the log partition
+    ``_batch=<id>``; replaying a batch rewrites that partition, so upserts
+    are idempotent per batch id.  Reading merges the latest snapshot with
+    the newer log partitions and keeps, per key, the row with the greatest
+    ``(*order, _batch)`` - an aggregation, so a hot key is reduced map-side.
+    ``compact`` folds the log into a new snapshot so later reads skip it.
+    Write cost is proportional to the batch, never to the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 order: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.order = order or []
+        self.log_path = f"{self.path}/log"
+        self.snapshots = VersionedTable(spark, f"{self.path}/snapshots")
+
+    def upsert(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        (rows.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_batch").parquet(self.log_path))
+
+    def _parts(self) -> tuple[DataFrame, int]:
+        head = self.snapshots.head()
+        through = head["through"] if head is not None and head["through"] is not None else -1
+        snap = (self.spark.read.schema(self.schema).parquet(head["path"]) if head is not None
+                else self.spark.createDataFrame([], self.schema))
+        parts = snap.withColumn("_batch", F.lit(through).cast("long"))
+        if path_exists(self.spark, self.log_path):
+            full = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
+            log = self.spark.read.schema(full).parquet(self.log_path).where(F.col("_batch") > through)
+            parts = parts.unionByName(log)
+        return parts, through
+
+    def read(self) -> DataFrame:
+        parts, _ = self._parts()
+        rest = [c for c in self.schema.names if c not in self.keys]
+        ordering = F.struct(*[F.col(c) for c in self.order], F.col("_batch"))
+        merged = parts.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ordering).alias("_r"))
+        return merged.select(*self.keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*self.schema.names)
+
+    def compact(self) -> int:
+        parts, through = self._parts()
+        newest = parts.agg(F.max("_batch")).collect()[0][0]
+        if newest is None or newest <= through:
+            return self.snapshots.rows()
+        return self.snapshots.commit(self.read(), through=int(newest))
