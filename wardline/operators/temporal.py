@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import as_date
 from wardline.functions.text import col_
+from wardline.operators.versions import latest_by
 
 
 def midnight(day: dt.date | Column) -> Column:
@@ -30,11 +31,12 @@ def valid_on(df: DataFrame, day: dt.date | Column, start: str = "effective_start
 
 
 def latest_valid(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest ``order`` tuple (an aggregation, not a window)."""
-    rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) for o in order])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_r"))
-    return picked.select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
+    """One row per key: the greatest ``order`` tuple (an aggregation, not a window).
+
+    ``order`` must be unique within a key (for example a start date and then
+    the row id).
+    """
+    return latest_by(df, keys, order)
 
 
 def month_ends_covered(start: str | Column, end: str | Column, first: dt.date, last: dt.date) -> Column:

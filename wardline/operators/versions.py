@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Ties on the whole order tuple pick one of the tied rows; callers make
-    the order unique where that matters.
+    Every column is its own ``max_by`` aggregate.  Catalyst drops the
+    aggregates a query never reads, so the scan below reads only the columns
+    the query uses (plus key and order).  Rows tied on the whole order tuple
+    must be copies of each other, as they are for re-sent activity rows;
+    otherwise columns could come from different tied rows.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
-    row = F.struct(*[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max_by(row, ordering).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(
+        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+    picked = df.groupBy(*keys).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in rest])
+    return picked.select(*df.columns)
 
 
 def current_versions(df: DataFrame, key: str = "unique_id", version: str = "loaded_at") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.operators.versions import latest_by
 from wardline.session import path_exists
 
 COMMITS = T.StructType([
@@ -170,10 +171,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         parts, _ = self._parts()
-        rest = [c for c in self.schema.names if c not in self.keys]
-        ordering = F.struct(*[F.col(c) for c in self.order], F.col("_batch"))
-        merged = parts.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ordering).alias("_r"))
-        return merged.select(*self.keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*self.schema.names)
+        merged = latest_by(parts, self.keys, [*self.order, "_batch"])
+        return merged.select(*self.schema.names)
 
     def compact(self) -> int:
         parts, through = self._parts()
