@@ -34,6 +34,7 @@ from wardline.functions.codes import fallback_code
 from wardline.functions.dates import as_date, year_boundaries
 from wardline.functions.text import normalize_code, text_contains, text_in, text_is, text_key
 from wardline.operators.lookups import activity_type_lookup
+from wardline.operators.relational import asof_previous
 from wardline.operators.rules import Rule, classify_rules
 from wardline.operators.versions import current_versions
 from wardline.sources.tables import Warehouse, publish_view
@@ -181,14 +182,10 @@ def previous_medication(activity: DataFrame, activity_types: DataFrame) -> DataF
     latest earlier day wins even when its device type is NULL.
     """
     meds = typed(attended(activity.where(text_is("source_type", "Medication"))), activity_types)
-    days = meds.groupBy("patient_id", "activity_date").agg(F.max("larc_type").alias("_larc"))
-    w = Window.partitionBy("patient_id").orderBy("activity_date")
-    prev = days.select("patient_id", "activity_date",
-                       F.lag("activity_date").over(w).alias("previous_activity_date"),
-                       F.lag("_larc").over(w).alias("previous_larc_type"))
-    return meds.select("unique_id", "patient_id", "activity_date").join(prev, ["patient_id", "activity_date"]).select(
-        "unique_id", "patient_id", "activity_date", "previous_activity_date", "previous_larc_type",
-        F.datediff("activity_date", "previous_activity_date").alias("days_since"))
+    prev = asof_previous(meds.select("unique_id", "patient_id", "activity_date", "larc_type"),
+                         "patient_id", "activity_date", "larc_type")
+    return prev.select("unique_id", "patient_id", "activity_date", "previous_activity_date", "previous_larc_type",
+                       F.datediff("activity_date", "previous_activity_date").alias("days_since"))
 
 
 def run_previous_medication(spark: SparkSession, root: str) -> DataFrame:
