@@ -15,7 +15,7 @@ from wardline.functions.codes import fallback_code, recode_values
 from wardline.functions.dates import month_start, weeks_days_label, year_boundaries
 from wardline.functions.text import normalize_code, text_key
 from wardline.operators.aggregates import pivot_average
-from wardline.operators.lookups import activity_type_lookup, in_dimension, with_activity_type
+from wardline.operators.lookups import in_dimension, with_activity_type
 from wardline.operators.rules import Rule, classify_rules
 from wardline.operators.versions import current_versions
 from wardline.sources.tables import Warehouse
@@ -183,11 +183,9 @@ SELECT month, CAST(rank AS INTEGER) AS rank, hospital, attended FROM r WHERE ran
 
 def activity_list_per_referral(activity: DataFrame, activity_types: DataFrame) -> DataFrame:
     """Each referral's distinct activities (canonical spelling), row count and dates."""
-    lookup = activity_type_lookup(activity_types).select("activity_key", F.col("activity").alias("canon"))
-    shown = (activity.select("referral_id", "activity", "activity_date")
-             .withColumn("activity_key", text_key("activity"))
-             .join(lookup, "activity_key", "left")
-             .withColumn("shown", F.coalesce("canon", F.rtrim("activity"))))
+    shown = with_activity_type(activity.select("referral_id", "activity", "activity_date"), activity_types,
+                               ["activity"], prefix="canon_")
+    shown = shown.withColumn("shown", F.coalesce("canon_activity", F.rtrim("activity")))
     per_value = shown.groupBy("referral_id", "shown").agg(
         F.count(F.lit(1)).alias("n"), F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
     return per_value.groupBy("referral_id").agg(
@@ -341,12 +339,10 @@ def activity_quality_profile(raw_activity: DataFrame, sites: DataFrame, activity
 
     Every raw row counts, repeats and superseded versions included.
     """
-    types = activity_type_lookup(activity_types).select("activity_key").withColumn("_known_activity", F.lit(True))
-    rows = (raw_activity.select("loaded_at", "activity_date", "age_at_activity", "fee",
-                                "eligibility_practice_code", "hospital", "activity")
-            .withColumn("activity_key", text_key("activity")))
+    rows = raw_activity.select("loaded_at", "activity_date", "age_at_activity", "fee",
+                               "eligibility_practice_code", "hospital", "activity")
     rows = in_dimension(rows, sites, "hospital", "hospital", "_known_site")
-    rows = rows.join(types, "activity_key", "left")
+    rows = with_activity_type(rows, activity_types, ["activity"], prefix="_known_")
     load_date = F.to_date("loaded_at")
     practice = F.col("eligibility_practice_code")
     return rows.groupBy(load_date.alias("load_date")).agg(

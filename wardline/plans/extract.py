@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import fallback_code
 from wardline.functions.dates import as_date, year_boundaries
 from wardline.functions.text import normalize_code, text_contains, text_in, text_is, text_key
-from wardline.operators.lookups import activity_type_lookup
+from wardline.operators.lookups import semi_join_dimension, with_activity_type
 from wardline.operators.relational import asof_previous
 from wardline.operators.rules import Rule, classify_rules
 from wardline.operators.versions import current_versions
@@ -68,9 +68,7 @@ DEFAULT = ExtractParams()
 
 def typed(df: DataFrame, activity_types: DataFrame) -> DataFrame:
     """Attach activity group and device type by normalised activity name."""
-    lookup = activity_type_lookup(activity_types).select(
-        F.col("activity_key").alias("_ak"), "activity_group", "larc_type")
-    return df.join(lookup, text_key("activity") == F.col("_ak"), "left").drop("_ak")
+    return with_activity_type(df, activity_types, ["activity_group", "larc_type"])
 
 
 def attended(df: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def in_scope(activity: DataFrame, sites: DataFrame, p: ExtractParams = DEFAULT)
     """Attended rows in the period at a site that is present and not excluded by status."""
     ok_sites = sites.where(~F.col("site_status").isin(list(p.excluded_site_status))).select("hospital")
     rows = attended(activity.where(F.col("activity_date").between(as_date(p.period_start), as_date(p.period_end))))
-    return rows.join(ok_sites, "hospital", "left_semi")
+    return semi_join_dimension(rows, ok_sites, "hospital")
 
 
 # ---------------------------------------------------------------- 1. medication links

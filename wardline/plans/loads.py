@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.dates import as_date, month_start
+from wardline.operators.lookups import in_dimension
 from wardline.operators.updates import delete_where
 from wardline.operators.versions import current_versions, latest_by
 from wardline.session import run_folder
@@ -53,12 +54,10 @@ def activity_ingest(raw: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFr
     else a hospital missing from the sites.  Valid rows gain
     ``activity_month`` for partitioning.
     """
-    current = current_versions(raw)
-    known = sites.select(F.col("hospital").alias("_site"), F.lit(True).alias("_known"))
-    checked = current.join(known, current["hospital"] == known["_site"], "left").drop("_site")
+    checked = in_dimension(current_versions(raw), sites, "hospital", "hospital", "_known")
     mismatch = (F.col("fee").isNotNull() & F.col("mff").isNotNull() & F.col("total_fee").isNotNull()
                 & (F.col("total_fee") != F.col("fee") + F.col("mff")))
-    good, bad = split_quarantine(checked, [("fee_mismatch", mismatch), ("unknown_site", F.col("_known").isNull())])
+    good, bad = split_quarantine(checked, [("fee_mismatch", mismatch), ("unknown_site", ~F.col("_known"))])
     return (good.drop("_known").withColumn("activity_month", month_start("activity_date")),
             bad.drop("_known"))
 
@@ -94,12 +93,10 @@ WHERE NOT coalesce(c.fee IS NOT NULL AND c.mff IS NOT NULL AND c.total_fee IS NO
 def booking_history_ingest(raw: DataFrame, bookings: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct status events split into valid rows and a quarantine (orphans, unknown codes)."""
     rows = raw.distinct()
-    known_b = bookings.select(F.col("id").alias("_b"), F.lit(True).alias("_has_booking"))
-    known_c = codes.select(F.col("id").alias("_c"), F.lit(True).alias("_has_code"))
-    checked = (rows.join(known_b, rows["booking_id"] == known_b["_b"], "left")
-               .join(known_c, F.col("lkp_status") == known_c["_c"], "left").drop("_b", "_c"))
-    good, bad = split_quarantine(checked, [("orphan", F.col("_has_booking").isNull()),
-                                           ("unknown_status", F.col("_has_code").isNull())])
+    checked = in_dimension(in_dimension(rows, bookings, "booking_id", "id", "_has_booking"),
+                           codes, "lkp_status", "id", "_has_code")
+    good, bad = split_quarantine(checked, [("orphan", ~F.col("_has_booking")),
+                                           ("unknown_status", ~F.col("_has_code"))])
     return (good.drop("_has_booking", "_has_code").withColumn("status_month", month_start("status_changed_at")),
             bad.drop("_has_booking", "_has_code"))
 
