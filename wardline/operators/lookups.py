@@ -9,6 +9,7 @@ Spark broadcasts or shuffles by its measured size.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,22 @@ from wardline.functions.text import text_key
 SMALL_DIMENSION_ROWS = 10_000
 
 
+_SMALL_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def collect_if_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> list | None:
     """The rows of ``df`` when it has at most ``max_rows`` rows, else None."""
     rows = df.limit(max_rows + 1).collect()
     return rows if len(rows) <= max_rows else None
 
 
+def small_rows(dim: DataFrame) -> list | None:
+    """All rows of a dimension if it is small, collected once per DataFrame object."""
+    if dim not in _SMALL_ROWS:
+        _SMALL_ROWS[dim] = (collect_if_small(dim),)
+    return _SMALL_ROWS[dim][0]
+
+
 def literal_map(pairs: Sequence[tuple[object, object]]) -> Column:
     """A literal map column from (key, value) pairs; the first pair for a key wins."""
     seen, flat = set(), []
@@ -57,15 +68,15 @@ def activity_type_lookup(activity_types: DataFrame) -> DataFrame:
 def with_activity_type(df: DataFrame, activity_types: DataFrame, columns: list[str],
                        activity_col: str = "activity", prefix: str = "") -> DataFrame:
     """Attach the named activity-type columns by normalised activity name (NULL when unmatched)."""
-    rows = collect_if_small(activity_types.select("activity", *[c for c in columns if c != "activity"]))
+    rows = small_rows(activity_types)
     if rows is not None:
         ordered = sorted(rows, key=lambda r: (r["activity"] is None, r["activity"] or ""))
         probe = text_key(activity_col)
-        out = df
+        added = {}
         for c in columns:
             pairs = [(r["activity"].rstrip(" ").lower(), r[c]) for r in ordered if r["activity"] is not None]
-            out = out.withColumn(prefix + c, F.try_element_at(literal_map(pairs), probe))
-        return out
+            added[prefix + c] = F.try_element_at(literal_map(pairs), probe)
+        return df.withColumns(added)
     lookup = activity_type_lookup(activity_types).select(
         "activity_key", *[F.col(c).alias(prefix + c) for c in columns])
     return (df.withColumn("_akey", text_key(activity_col))
@@ -82,13 +93,10 @@ def decode_lookups(df: DataFrame, lookup: DataFrame, roles: Mapping[str, str],
     becomes one literal map shared by every role; a large one is joined once
     per role.
     """
-    rows = collect_if_small(lookup.select(id_col, text_col))
+    rows = small_rows(lookup)
     if rows is not None:
         codes = literal_map(sorted(((r[id_col], r[text_col]) for r in rows), key=lambda p: (p[0] is None, p[0])))
-        out = df
-        for src, dest in roles.items():
-            out = out.withColumn(dest, F.try_element_at(codes, F.col(src)))
-        return out
+        return df.withColumns({dest: F.try_element_at(codes, F.col(src)) for src, dest in roles.items()})
     codes_df = lookup.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropDuplicates(["_id"])
     out = df
     for src, dest in roles.items():
@@ -99,7 +107,7 @@ def decode_lookups(df: DataFrame, lookup: DataFrame, roles: Mapping[str, str],
 
 def member_of(dim: DataFrame, key: str, value: Column) -> Column | None:
     """``value IN (dim.key)`` as a literal set test when the dimension is small, else None."""
-    rows = collect_if_small(dim.select(key))
+    rows = small_rows(dim)
     if rows is None:
         return None
     return value.isin(sorted({r[key] for r in rows if r[key] is not None}))

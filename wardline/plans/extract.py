@@ -33,10 +33,11 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import fallback_code
 from wardline.functions.dates import as_date, year_boundaries
 from wardline.functions.text import normalize_code, text_contains, text_in, text_is, text_key
-from wardline.operators.lookups import semi_join_dimension, with_activity_type
+from wardline.operators.lookups import semi_join_dimension, small_rows, with_activity_type
 from wardline.operators.relational import asof_previous
 from wardline.operators.rules import Rule, classify_rules
 from wardline.operators.versions import current_versions
+from wardline.session import run_folder
 from wardline.sources.tables import Warehouse, publish_view
 
 # Appointment statuses that count as an attendance.
@@ -77,8 +78,13 @@ def attended(df: DataFrame) -> DataFrame:
 
 def in_scope(activity: DataFrame, sites: DataFrame, p: ExtractParams = DEFAULT) -> DataFrame:
     """Attended rows in the period at a site that is present and not excluded by status."""
-    ok_sites = sites.where(~F.col("site_status").isin(list(p.excluded_site_status))).select("hospital")
     rows = attended(activity.where(F.col("activity_date").between(as_date(p.period_start), as_date(p.period_end))))
+    site_rows = small_rows(sites)
+    if site_rows is not None:
+        allowed = sorted({r["hospital"] for r in site_rows
+                          if r["hospital"] is not None and r["site_status"] not in p.excluded_site_status})
+        return rows.where(F.col("hospital").isin(allowed))
+    ok_sites = sites.where(~F.col("site_status").isin(list(p.excluded_site_status))).select("hospital")
     return semi_join_dimension(rows, ok_sites, "hospital")
 
 
@@ -128,9 +134,34 @@ def medication_method_links(activity: DataFrame, sites: DataFrame, activity_type
         "linked_unique_id")
 
 
+# Activity columns the extract stages read.
+EXTRACT_ACTIVITY_COLUMNS = [
+    "unique_id", "patient_id", "referral_id", "activity_date", "dob", "activity", "service_name", "source_type",
+    "procedure_performed", "appointment_status", "pricing_activity", "monitoring_contract", "hospital",
+    "nhs_location", "sex", "age_at_activity", "ethnicity", "patient_postcode", "eligibility_practice_code",
+    "referral_practice_code", "patient_practice_code",
+]
+
+
+def extract_activity(spark: SparkSession, activity_raw: DataFrame) -> DataFrame:
+    """Current versions of the columns the extract reads, written once as Parquet.
+
+    Every stage of the extract reads the activity table several times (the
+    period's attendances, all-history look-backs, relinking candidates).
+    Writing the current rows once to a run folder under the shared work root
+    means the de-duplication runs once per job, each stage scans columnar
+    files with pruning, and a lost executor never replays the
+    de-duplication.
+    """
+    current = current_versions(activity_raw.select(*EXTRACT_ACTIVITY_COLUMNS, "loaded_at")).drop("loaded_at")
+    path = run_folder(spark, "extract_activity")
+    current.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _wh(spark: SparkSession, root: str):
     wh = Warehouse(spark, root)
-    return current_versions(wh.patient_activity), wh.sites, wh.activity_types
+    return extract_activity(spark, wh.patient_activity), wh.sites, wh.activity_types
 
 
 def run_medication_method_links(spark: SparkSession, root: str) -> DataFrame:
