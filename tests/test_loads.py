@@ -92,3 +92,17 @@ def test_hr_refresh_round_trip(spark, sf001):
     assert rows_of_spark(first) == rows_of_spark(emp)
     second = loads.hr_table_refresh(spark, path, stage, EMPLOYEES)
     assert rows_of_spark(second) == rows_of_spark(emp)
+
+
+def test_materialize_and_emit_once(spark):
+    from wardline.sources.sinks import RunLedger, emit_once, materialize
+    from pyspark.sql import types as T
+    frozen = materialize(spark, spark.range(4), run_folder(spark, "frozen"))
+    assert frozen.count() == 4
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    ledger = RunLedger(spark, run_folder(spark, "ledger"), schema)
+    first = emit_once(ledger, spark.range(3), "id", "r1")
+    assert sorted(r.id for r in first.collect()) == [0, 1, 2]
+    assert emit_once(ledger, spark.range(5), "id", "r2").count() == 2
+    assert emit_once(ledger, spark.range(3), "id", "r1").count() == 3
+    assert ledger.read().count() == 5

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import fallback_code
 from wardline.functions.dates import as_date, year_boundaries
-from wardline.functions.text import normalize_code, text_contains, text_in, text_is, text_key
+from wardline.functions.text import normalize_code, text_contains, text_in, text_is
 from wardline.operators.lookups import semi_join_dimension, small_rows, with_activity_type
 from wardline.operators.relational import asof_previous
 from wardline.operators.rules import Rule, classify_rules

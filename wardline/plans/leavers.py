@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from wardline.plans.workforce import FEED_COLUMNS, HR_AS_OF, leaver_candidates
 from wardline.session import run_folder
-from wardline.sources.sinks import RunLedger
+from wardline.sources.sinks import RunLedger, emit_once
 from wardline.sources.tables import Warehouse
 
 LEDGER_SCHEMA = T.StructType([
@@ -41,15 +41,13 @@ class RunStopped(RuntimeError):
 def leaver_feed_run(wh: Warehouse, ledger: RunLedger, as_of: dt.date, run_id: str,
                     stop_before_return: bool = False) -> DataFrame:
     """One run of the feed: select, exclude the ledger, record, then return the rows."""
-    sent = ledger.read(exclude_run=run_id).select("employee_id").distinct()
-    fresh = leaver_candidates(wh.employees, wh.employment_status, wh.staff_assignments, as_of) \
-        .join(sent, "employee_id", "left_anti")
-    stamped = fresh.withColumn("run_date", F.lit(as_of)).withColumn(
-        "created_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
-    ledger.record(stamped, run_id)
+    stamped = leaver_candidates(wh.employees, wh.employment_status, wh.staff_assignments, as_of) \
+        .withColumn("run_date", F.lit(as_of)) \
+        .withColumn("created_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
+    sent = emit_once(ledger, stamped, "employee_id", run_id)
     if stop_before_return:
         raise RunStopped(run_id)
-    return ledger.read().where(F.col("run_id") == run_id).select(*FEED_COLUMNS)
+    return sent.select(*FEED_COLUMNS)
 
 
 def leaver_feed(spark: SparkSession, root: str, ledger_path: str, as_of: dt.date = HR_AS_OF,

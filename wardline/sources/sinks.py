@@ -180,3 +180,26 @@ class KeyedTable:
         if newest is None or newest <= through:
             return self.snapshots.rows()
         return self.snapshots.commit(self.read(), through=int(newest))
+
+
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Freeze ``df`` by writing it to ``folder`` (under the shared work root) and reading it back.
+
+    Use it where one result feeds two consumers or must not change between
+    them (for example rows that are both returned and recorded): the
+    consumers read the same files instead of re-running a lazy plan.
+    """
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def emit_once(ledger: RunLedger, rows: DataFrame, key: str, run_id: str) -> DataFrame:
+    """Record the rows whose ``key`` no earlier run has sent, under ``run_id``, and return them.
+
+    The ledger is read without this run's own partition, so redoing a stopped
+    run recomputes and rewrites the same rows; a later run finds them sent.
+    """
+    sent = ledger.read(exclude_run=run_id).select(key).distinct()
+    fresh = rows.join(sent, key, "left_anti")
+    ledger.record(fresh, run_id)
+    return ledger.read().where(F.col("run_id") == run_id).drop("run_id")
