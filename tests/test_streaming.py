@@ -71,9 +71,15 @@ def test_daily_counts_with_late_batches(spark, sf001):
     staging = tempfile.mkdtemp(prefix="arrivals-")
     for path in folders:
         os.symlink(path, os.path.join(staging, os.path.basename(path)))
-    out = SA.daily_site_activity_stream(spark, _stream_dir(spark, "patient_activity", staging),
-                                        run_folder(spark, "t_daily"))
+    work = run_folder(spark, "t_daily")
+    out = SA.daily_site_activity_stream(spark, _stream_dir(spark, "patient_activity", staging), work)
     assert_same(out, sf001, SA.DAILY_SITE_ACTIVITY_STREAM_SQL)
+    # Replaying the first batch (as after a crash) leaves the counts unchanged.
+    from wardline.sources.sinks import KeyedTable
+    activity = SA.activity_table(spark, f"{work}/activity")
+    counts = KeyedTable(spark, f"{work}/counts", SA.DAILY_COUNTS, ["activity_date", "hospital"])
+    SA.update_daily_counts(activity, counts, spark.read.parquet(folders[0]), 0)
+    assert_same(counts.read().where("activities > 0"), sf001, SA.DAILY_SITE_ACTIVITY_STREAM_SQL)
 
 
 def test_leaver_ledger_emits_once(spark, sf001):

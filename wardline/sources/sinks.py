@@ -157,20 +157,32 @@ class KeyedTable:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_batch").parquet(self.log_path))
 
-    def _parts(self) -> tuple[DataFrame, int]:
+    def _parts(self, before_batch: int | None = None) -> tuple[DataFrame, int]:
         head = self.snapshots.head()
         through = head["through"] if head is not None and head["through"] is not None else -1
+        if head is not None and before_batch is not None and through >= before_batch:
+            raise ValueError(f"batch {before_batch} is already folded into a snapshot")
         snap = (self.spark.read.schema(self.schema).parquet(head["path"]) if head is not None
                 else self.spark.createDataFrame([], self.schema))
         parts = snap.withColumn("_batch", F.lit(through).cast("long"))
         if path_exists(self.spark, self.log_path):
             full = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
             log = self.spark.read.schema(full).parquet(self.log_path).where(F.col("_batch") > through)
+            if before_batch is not None:
+                log = log.where(F.col("_batch") < before_batch)
             parts = parts.unionByName(log)
         return parts, through
 
-    def read(self) -> DataFrame:
-        parts, _ = self._parts()
+    def read(self, keys: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+        """Current rows, optionally only for ``keys`` and as they stood before ``before_batch``.
+
+        Restricting to keys filters the stored rows before the merge, so
+        only those keys are aggregated; reading "before a batch" lets a
+        replayed batch see exactly the state its first attempt saw.
+        """
+        parts, _ = self._parts(before_batch)
+        if keys is not None:
+            parts = parts.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         merged = latest_by(parts, self.keys, [*self.order, "_batch"])
         return merged.select(*self.schema.names)
 

@@ -53,23 +53,35 @@ def daily_counts(rows: DataFrame) -> DataFrame:
 
 
 def update_daily_counts(activity: KeyedTable, counts: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch: upsert the activities, then recount the days they touch.
-
-    The days touched are those of the new versions and of the versions they
-    replace, so a correction that moves an activity to another day or
-    hospital takes its count away from the old group.  Groups left empty are
-    written as zero rows and dropped when read.
+    """Apply one micro-batch to the current activities and the daily counts.
+
+    Each activity in the batch adds its winning version to its day and
+    hospital and takes its previous version away from the old group, so a
+    correction that moves an activity to another day or hospital moves its
+    count; an older version arriving late changes nothing.  All reads are
+    of the state before this batch and only for the keys it touches, so the
+    work is proportional to the batch and a replayed batch computes the same
+    writes.
     """
     fresh = current_versions(batch)
     keys = fresh.select("unique_id")
-    before = activity.read().join(keys, "unique_id", "left_semi").select("activity_date", "hospital")
+    prior = activity.read(keys=keys, before_batch=batch_id)
+    winners = current_versions(prior.unionByName(fresh))
+    attended = F.when(F.col("attendance_flag") == "Y", 1).otherwise(0)
+    delta = (winners.select("activity_date", "hospital", F.lit(1).alias("d_rows"), attended.alias("d_att"))
+             .unionByName(prior.select("activity_date", "hospital", F.lit(-1).alias("d_rows"),
+                                       (-attended).alias("d_att")))
+             .groupBy("activity_date", "hospital")
+             .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_att").alias("d_att"))
+             .where((F.col("d_rows") != 0) | (F.col("d_att") != 0)))
+    groups = delta.select("activity_date", "hospital")
+    before = counts.read(keys=groups, before_batch=batch_id)
+    totals = delta.join(before, ["activity_date", "hospital"], "left").select(
+        "activity_date", "hospital",
+        (F.coalesce("activities", F.lit(0)) + F.col("d_rows")).cast("long").alias("activities"),
+        (F.coalesce("attended", F.lit(0)) + F.col("d_att")).cast("long").alias("attended"))
+    counts.upsert(totals, batch_id)
     activity.upsert(fresh, batch_id)
-    touched = before.unionByName(fresh.select("activity_date", "hospital")).distinct()
-    now = activity.read().join(touched, ["activity_date", "hospital"], "left_semi")
-    recount = touched.join(daily_counts(now), ["activity_date", "hospital"], "left").select(
-        "activity_date", "hospital", F.coalesce("activities", F.lit(0)).alias("activities"),
-        F.coalesce("attended", F.lit(0)).alias("attended"))
-    counts.upsert(recount, batch_id)
 
 
 def daily_site_activity_stream(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:
