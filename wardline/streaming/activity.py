@@ -61,11 +61,12 @@ def update_daily_counts(activity: KeyedTable, counts: KeyedTable, batch: DataFra
     count; an older version arriving late changes nothing.  All reads are
     of the state before this batch and only for the keys it touches, so the
     work is proportional to the batch and a replayed batch computes the same
-    writes.
+    writes.  The batch's de-duplicated rows and their previous versions are
+    kept for the duration of the call because several writes read them.
     """
-    fresh = current_versions(batch)
+    fresh = current_versions(batch).persist()
     keys = fresh.select("unique_id")
-    prior = activity.read(keys=keys, before_batch=batch_id)
+    prior = activity.read(keys=keys, before_batch=batch_id).persist()
     winners = current_versions(prior.unionByName(fresh))
     attended = F.when(F.col("attendance_flag") == "Y", 1).otherwise(0)
     delta = (winners.select("activity_date", "hospital", F.lit(1).alias("d_rows"), attended.alias("d_att"))
@@ -80,8 +81,12 @@ def update_daily_counts(activity: KeyedTable, counts: KeyedTable, batch: DataFra
         "activity_date", "hospital",
         (F.coalesce("activities", F.lit(0)) + F.col("d_rows")).cast("long").alias("activities"),
         (F.coalesce("attended", F.lit(0)) + F.col("d_att")).cast("long").alias("attended"))
-    counts.upsert(totals, batch_id)
-    activity.upsert(fresh, batch_id)
+    try:
+        counts.upsert(totals, batch_id)
+        activity.upsert(fresh, batch_id)
+    finally:
+        prior.unpersist()
+        fresh.unpersist()
 
 
 def daily_site_activity_stream(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:

@@ -48,12 +48,16 @@ def leaver_stream_once(spark: SparkSession, status: DataFrame, work: str) -> tup
     ledger = RunLedger(spark, f"{work}/sent", SENT)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        leavers.upsert(batch, batch_id)
-        sent = ledger.read(exclude_run=str(batch_id)).select("employee_id")
-        first = batch.join(sent, "employee_id", "left_anti").select(
-            "employee_id", "leaver_date",
-            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("emitted_at"))
-        ledger.record(first, str(batch_id))
+        batch = batch.persist()
+        try:
+            leavers.upsert(batch, batch_id)
+            sent = ledger.read(exclude_run=str(batch_id)).select("employee_id")
+            first = batch.join(sent, "employee_id", "left_anti").select(
+                "employee_id", "leaver_date",
+                F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("emitted_at"))
+            ledger.record(first, str(batch_id))
+        finally:
+            batch.unpersist()
 
     drain(termination_updates(status), sink, f"{work}/checkpoint", output_mode="update")
     return leavers.read(), ledger.read()
