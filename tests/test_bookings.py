@@ -59,3 +59,9 @@ def test_counselling_history_filters(spark, sf001):
         assert r["activity"].strip().lower() in ("counselling session", "pregnancy options counselling")
         assert str(r["original_appointment_date"]) >= "2025-05-03"
         assert str(r["original_appointment_date"]) <= "2025-06-06"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_provider_cancellations_by_site(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(B.run_provider_cancellations_by_site(spark, root), root, B.PROVIDER_CANCELLATIONS_BY_SITE_SQL)

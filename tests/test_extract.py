@@ -72,3 +72,14 @@ def test_transitions_and_extract_shapes(spark, request, folder):
         for c in X.BLANK_COLUMNS:
             assert r[c] == ""
     assert spark.table("attendance_extract").count() == len(rows)
+
+
+def test_submission_summary_totals(spark, sf001):
+    from wardline.sources.tables import Warehouse
+    wh = Warehouse(spark, sf001)
+    activity = X.extract_activity(spark, wh.patient_activity)
+    ext = X.attendance_extract(activity, wh.sites, wh.activity_types)
+    summary = X.extract_submission_summary(ext)
+    totals = summary.agg(F.sum("attendances"), F.sum("initial_contacts")).collect()[0]
+    assert totals[0] == ext.count()
+    assert totals[1] == ext.where(F.col("initial_contact") == "Y").count()

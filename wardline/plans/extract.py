@@ -590,3 +590,20 @@ def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: Da
 def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:
     """Build the extract and publish it as the session view ``attendance_extract``."""
     return publish_view(attendance_extract(*_wh(spark, root)), "attendance_extract")
+
+
+def extract_submission_summary(extract: DataFrame) -> DataFrame:
+    """Check totals for the statutory return: rows per clinic and care activity code.
+
+    Attendances, distinct patients, initial contacts, and rows whose gender
+    was reported as 'X', so a submission can be compared with the previous
+    one before it is sent.
+    """
+    return extract.groupBy("clinic_id", "srh_care_activity_1").agg(
+        F.count(F.lit(1)).alias("attendances"), F.countDistinct("patient_id").alias("patients"),
+        F.count(F.when(F.col("initial_contact") == "Y", 1)).alias("initial_contacts"),
+        F.count(F.when(F.col("gender") == "X", 1)).alias("gender_x"))
+
+
+def run_extract_submission_summary(spark: SparkSession, root: str) -> DataFrame:
+    return extract_submission_summary(attendance_extract(*_wh(spark, root)))

@@ -136,7 +136,8 @@ class KeyedTable:
     ``_batch=<id>``; replaying a batch rewrites that partition, so upserts
     are idempotent per batch id.  Reading merges the latest snapshot with
     the newer log partitions and keeps, per key, the row with the greatest
-    ``(*order, _batch)`` - an aggregation, so a hot key is reduced map-side.
+    ``order`` (or the latest batch when there is no order; rows tied on the
+    order must be copies) - an aggregation, so a hot key is reduced map-side.
     ``compact`` folds the log into a new snapshot so later reads skip it.
     Write cost is proportional to the batch, never to the table.
     """
@@ -183,7 +184,9 @@ class KeyedTable:
         parts, _ = self._parts(before_batch)
         if keys is not None:
             parts = parts.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
-        merged = latest_by(parts, self.keys, [*self.order, "_batch"])
+        # With an order of its own, rows tied on it are copies, so the batch
+        # id is only needed to order tables that have none.
+        merged = latest_by(parts, self.keys, self.order or ["_batch"])
         return merged.select(*self.schema.names)
 
     def compact(self) -> int:
