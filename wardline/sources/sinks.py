@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.operators.versions import latest_by
+from wardline.operators.versions import latest_by, latest_rows
 from wardline.session import path_exists
 
 COMMITS = T.StructType([
@@ -186,6 +186,8 @@ class KeyedTable:
             parts = parts.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         # With an order of its own, rows tied on it are copies, so the batch
         # id is only needed to order tables that have none.
+        if len(self.order) == 1:
+            return latest_rows(parts.drop("_batch"), self.keys, self.order[0]).select(*self.schema.names)
         merged = latest_by(parts, self.keys, self.order or ["_batch"])
         return merged.select(*self.schema.names)
 
