@@ -93,3 +93,12 @@ def test_latest_rows_and_latest_by_agree(spark):
     want = [("a", t2, "new"), ("b", None, "only"), ("c", t1, "x")]
     assert rows(latest_rows(df, ["k"], "v"), "k", "v", "s") == want
     assert rows(latest_by(df, ["k"], ["v"]), "k", "v", "s") == want
+
+
+def test_number_within_is_dense_and_unique(spark):
+    df = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("none", None)], "k string, o int")
+    out = R.number_within(df, "k", "o", buckets=8)
+    per = {r["k"]: sorted(x["row_number"] for x in out.where(F.col("k") == r["k"]).collect())
+           for r in df.select("k").distinct().collect()}
+    assert per["hot"] == list(range(1, 501))
+    assert per["cold"] == [1] and per["none"] == [1]

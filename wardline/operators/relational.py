@@ -238,3 +238,22 @@ def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def top_n(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows by ``order`` (a top-k: each task keeps only its best ``n``)."""
     return sort_rows(df, order).limit(n)
+
+
+def number_within(df: DataFrame, key: str, order: str, out: str = "row_number", buckets: int = 16) -> DataFrame:
+    """Number each key's rows 1..k where any order is acceptable, splitting big keys.
+
+    Rows are spread over ``buckets`` salt buckets by a hash of ``order``;
+    each bucket is numbered by its own window and shifted by the sizes of
+    the key's earlier buckets (a running sum over at most ``buckets`` rows).
+    A key with a huge number of rows is therefore numbered by many tasks,
+    never sorted whole in one.  Numbers are unique and dense per key.
+    """
+    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets)))
+    sizes = salted.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_offset"))
+    wr = Window.partitionBy(key, "_bucket").orderBy(F.col(order).asc_nulls_last())
+    numbered = salted.withColumn("_rn", F.row_number().over(wr)).join(offsets, [key, "_bucket"])
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int")) \
+        .drop("_bucket", "_rn", "_offset")
