@@ -19,11 +19,13 @@ def test_pay_row_inside_two_spans_counts_twice(spark):
              status_name="Approved", pay_code="SICK"),
         dict(leave_id=2, employee_id=1, start_at=dt.datetime(2025, 3, 2), end_at=dt.datetime(2025, 3, 3),
              status_name="Approved", pay_code="SICK")])
+    # A made-up employee for the test.
     emps = spark.createDataFrame([(1, "Ann")], "employee_id long, first_name string")
     rows = W.worked_vs_leave(pay, spans, emps).collect()
     assert len(rows) == 1 and float(rows[0]["net_hours"]) == 16.0 and rows[0]["pay_code"] == "SICK"
 
 
+# Made-up activity types, sites and patients below are for the test only.
 def _types(spark):
     return frame(spark, ACTIVITY_TYPES, [
         dict(activity="IUD Removal", activity_group="Removal", larc_type="IUD", service_name="SRH"),

@@ -79,6 +79,7 @@ def test_normalized_key_and_parent(spark):
     assert rows(R.join_normalized_key(df, dim, "pc", "pcds"), "id", "lsoa") == [(1, "E01")]
     emp = spark.createDataFrame([(1,), (2,)], "employee_id long")
     edges = spark.createDataFrame([(1, 2)], "employee_id long, manager_id long")
+    # Made-up staff names for the test.
     people = spark.createDataFrame([(2, "Boss")], "employee_id long, display_name string")
     out = R.join_parent(emp, edges, "employee_id", "manager_id", {"display_name": "manager"}, people, "employee_id")
     assert rows(out, "employee_id", "manager") == [(1, "Boss"), (2, None)]

@@ -142,6 +142,7 @@ def test_leaver_horizon_edges(spark):
     from wardline.plans.workforce import leaver_candidates
     as_of = dt.date(2025, 6, 30)
     ts = lambda d: dt.datetime.combine(d, dt.time())
+    # Made-up employees, statuses and assignments for the test.
     emps = spark.createDataFrame(
         [(i, f"F{i}", f"L{i}", f"D{i}", f"u{i}") for i in range(1, 6)],
         "employee_id long, first_name string, last_name string, display_name string, login_name string")
