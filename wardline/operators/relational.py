@@ -213,7 +213,11 @@ def flag_first_event(df: DataFrame, key: str, date: str, id_col: str, flag: str
 
 
 def sequence_id(df: DataFrame, key: str, order: str, kind: Column, out: str = "sequence_id") -> DataFrame:
-    """Id made of the row number within ``key``, a kind code and the key."""
+    """Id made of the row number within ``key`` (by ``order``), a kind code and the key.
+
+    The numbering follows ``order``, so each key is sorted in one task; when
+    any order will do, :func:`number_within` numbers big keys in parallel.
+    """
     rn = F.row_number().over(Window.partitionBy(key).orderBy(order))
     return df.withColumn(out, F.concat(rn.cast("string"), kind, F.col(key).cast("string")))
 
