@@ -45,6 +45,17 @@ def split_quarantine(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[D
     return good, bad
 
 
+def month_layout(df: DataFrame, month: str, key: str) -> DataFrame:
+    """Range-partition rows by (month, key) before a month-partitioned write.
+
+    Each task then holds a contiguous slice of months and writes one or two
+    month folders with large files, instead of every task writing a small
+    file into every month; a busy month is split across several tasks by the
+    key rather than landing in one.
+    """
+    return df.repartitionByRange(month, key)
+
+
 # ---------------------------------------------------------------- activity ingest
 
 def activity_ingest(raw: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +78,7 @@ def ingest_activity_files(spark: SparkSession, raw_path: str, sites: DataFrame,
     raw = spark.read.schema(PATIENT_ACTIVITY).parquet(raw_path)
     good, bad = activity_ingest(raw, sites)
     table = VersionedTable(spark, f"{target}/table")
-    table.commit(good, partition_by=["activity_month"])
+    table.commit(month_layout(good, "activity_month", "unique_id"), partition_by=["activity_month"])
     VersionedTable(spark, f"{target}/quarantine").commit(bad)
     return table.read(T.StructType(PATIENT_ACTIVITY.fields + [T.StructField("activity_month", T.DateType())]))
 
@@ -106,7 +117,7 @@ def ingest_booking_history_files(spark: SparkSession, raw_path: str, bookings: D
     raw = spark.read.schema(BOOKING_HISTORY).parquet(raw_path)
     good, bad = booking_history_ingest(raw, bookings, codes)
     table = VersionedTable(spark, f"{target}/table")
-    table.commit(good, partition_by=["status_month"])
+    table.commit(month_layout(good, "status_month", "id"), partition_by=["status_month"])
     VersionedTable(spark, f"{target}/quarantine").commit(bad)
     return table.read(T.StructType(BOOKING_HISTORY.fields + [T.StructField("status_month", T.DateType())]))
 
