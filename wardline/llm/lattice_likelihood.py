@@ -27,7 +27,7 @@ from wardline.llm.subwords import Vocabulary, build_lattice, expected_pieces, lo
 from wardline.sources.tables import scan_table
 
 FREQUENT = 1_000_000
-ROUNDS = 2
+ROUNDS = 3
 WORDS_AT_ONCE = 20_000
 COUNTED_AT_ONCE = 500_000
 UNSEEN = 0.01

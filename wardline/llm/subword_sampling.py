@@ -36,9 +36,10 @@ DOCUMENTS_AT_ONCE = 200
 
 @dataclass
 class Choices:
-    """For every lattice node, the chance and piece of each last step into it."""
+    """For every lattice node, by piece length: the last steps into it."""
 
-    chance: np.ndarray  # node by piece length
+    chance: np.ndarray
+    up_to: np.ndarray  # chance of this or a shorter step; the last one is 1
     piece: np.ndarray
 
 
@@ -56,15 +57,15 @@ def draw(choices: Choices, word: np.ndarray, node: np.ndarray, left: np.ndarray,
     """Sample the rest of each word from ``node`` back to its start, ``left`` characters away."""
     taken = []
     while len(node):
-        chance = choices.chance[node]
-        step = (chance.cumsum(1) < (rng.random(len(node)) * chance.sum(1))[:, None]).sum(1)
-        taken.append((word, node, step, np.log(chance[np.arange(len(node)), step])))
+        step = (choices.up_to[node] <= rng.random(len(node), np.float32)[:, None]).sum(1)
+        taken.append((word, node, step, choices.chance[node, step]))
         node, left = node - step - 1, left - step - 1
         go = left > 0
         word, node, left = word[go], node[go], left[go]
     parts = [np.concatenate(p) for p in zip(*taken)] if taken else [np.empty(0, int)] * 3 + [np.empty(0)]
-    order = np.lexsort((-parts[1], parts[0]))
-    return Path(*[p[order] for p in parts])
+    order = np.argsort(parts[0], kind="stable")
+    word, node, step, chance = [p[order] for p in parts]
+    return Path(word, node, step, np.log(chance))
 
 
 def _below(limit: float, log_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -118,7 +119,8 @@ def sample_paths(choices: Choices, first: np.ndarray, last: np.ndarray, count: i
 
 def path_ids(path: Path, choices: Choices, first_byte: int, spelling: np.ndarray) -> np.ndarray:
     """Token ids of a segmentation in reading order; unknown characters become their bytes."""
-    order = np.lexsort((path.node, path.word))
+    size = np.bincount(path.word)
+    order = np.repeat(2 * np.cumsum(size) - size - 1, size) - np.arange(len(path.word))  # turns each word round
     ids = choices.piece[path.node[order], path.step[order]]
     bare = np.flatnonzero(ids == -2)
     if not len(bare):
@@ -143,11 +145,11 @@ def encode_samples(texts: list[str], keys: list, vocabulary: Vocabulary, count:
     for n in range(reach):
         ends = np.flatnonzero(lattice.piece[n] != -1)
         chance[ends, n] = np.exp(lattice.forward[ends - n - 1] + lattice.weight[n, ends] - lattice.forward[ends])
-    choices = Choices(chance, lattice.piece.T.copy())
+    up_to = chance.cumsum(1, dtype=np.float32)
+    up_to[chance[:, ::-1].cumsum(1)[:, ::-1] == chance] = 1  # nothing longer follows, whatever rounding says
+    choices = Choices(chance, up_to, lattice.piece.T.copy())
     spelling = np.zeros(len(nodes), np.uint32)
-    for word, start in zip(words, lattice.first):
-        points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)
-        spelling[start + 1:start + 1 + len(points)] = points
+    spelling[np.setdiff1d(nodes, lattice.first, assume_unique=True)] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     for text, key in zip(cut, keys):
         own = np.array([place[w] for w in text], np.int64)
         rng = np.random.default_rng(xxhash.xxh64_intdigest(str(key).encode(), seed))

@@ -105,8 +105,7 @@ class WordLattice:
 
 def build_lattice(words: list[str], vocabulary: Vocabulary) -> WordLattice:
     """Find every piece in every word and run the forward recursion."""
-    points = [code_points(w) for w in words]
-    length = np.array([len(p) for p in points], np.int64)
+    length = np.fromiter(map(len, words), np.int64, len(words))
     last = np.cumsum(length + 1) - 1
     first = last - length
     nodes = int(last[-1]) + 1 if len(words) else 0
@@ -114,7 +113,7 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> WordLattice:
     inside = np.ones(nodes, bool)
     inside[first] = False
     if nodes:
-        char[inside] = np.concatenate(points)
+        char[inside] = code_points("".join(words))
     place = np.arange(nodes) - np.repeat(first, length + 1)
     size = np.where(char == LITERAL_SPACE_MARK, 3, np.where(char == SPACE, 1, 1 + (char > 127) + (char > 2047) + (char > 65535)))
     powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, BASE))
