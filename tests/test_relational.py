@@ -85,14 +85,13 @@ def test_normalized_key_and_parent(spark):
     assert rows(out, "employee_id", "manager") == [(1, "Boss"), (2, None)]
 
 
-def test_latest_rows_and_latest_by_agree(spark):
-    from wardline.operators.versions import latest_by, latest_rows
+def test_latest_by_picks_one_row(spark):
+    from wardline.operators.versions import latest_by
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
     df = spark.createDataFrame(
         [("a", t1, "old"), ("a", t2, "new"), ("a", t2, "new"), ("b", None, "only"), ("c", t1, "x"), ("c", None, "y")],
         "k string, v timestamp_ntz, s string")
     want = [("a", t2, "new"), ("b", None, "only"), ("c", t1, "x")]
-    assert rows(latest_rows(df, ["k"], "v"), "k", "v", "s") == want
     assert rows(latest_by(df, ["k"], ["v"]), "k", "v", "s") == want
 
 

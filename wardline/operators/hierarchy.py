@@ -22,7 +22,7 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else df
 
 
-def walk_up(edges: DataFrame, starts: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def walk_up(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Follow manager edges upward from every start node.
 
     ``edges(node, parent)`` has one row per node with a non-NULL parent that
@@ -35,7 +35,7 @@ def walk_up(edges: DataFrame, starts: DataFrame, max_steps: int = 10_000) -> Dat
                           F.col("node").alias("_at"), F.lit(False).alias("in_loop"), F.lit(True).alias("_open"))
     done = None
     step = 0
-    while step < max_steps:
+    while True:
         step += 1
         open_ = state.where("_open").drop("_open")
         closed = state.where(~F.col("_open")).drop("_open")

@@ -1,58 +1,19 @@
 """Dimension look-ups: activity types by normalised name, shared code tables, site lists.
 
-Small dimensions (activity types, the shared code table, sites) are turned
-into literal map expressions after a row-count check: the look-up then runs
-inside the fact's own stage with no join and no exchange.  A dimension over
-``SMALL_DIMENSION_ROWS`` rows falls back to an ordinary left join, which
-Spark broadcasts or shuffles by its measured size.
+Every look-up is a join to the dimension reduced to one row per key, so it
+never repeats a fact row.  Spark broadcasts a small dimension and shuffles a
+large one; the result is the same.
 """
 
 from __future__ import annotations
 
-import weakref
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import text_key
 
-SMALL_DIMENSION_ROWS = 10_000
-
-
-_SMALL_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
-
-def collect_if_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> list | None:
-    """The rows of ``df`` when it has at most ``max_rows`` rows, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def small_rows(dim: DataFrame) -> list | None:
-    """All rows of a dimension if it is small, collected once per DataFrame object."""
-    if dim not in _SMALL_ROWS:
-        _SMALL_ROWS[dim] = (collect_if_small(dim),)
-    return _SMALL_ROWS[dim][0]
-
-
-def literal_map(pairs: Sequence[tuple[object, object]]) -> Column:
-    """A literal map column from (key, value) pairs; the first pair for a key wins."""
-    seen, flat = set(), []
-    for k, v in pairs:
-        if k is None or k in seen:
-            continue
-        seen.add(k)
-        key = F.lit(k).cast("long") if isinstance(k, int) and not isinstance(k, bool) else F.lit(k)
-        flat += [key, F.lit(v)]
-    if not flat:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*flat)
-
-
-def recode_map(mapping: Mapping[str, str]) -> Column:
-    return literal_map(list(mapping.items()))
-
 
 def activity_type_lookup(activity_types: DataFrame) -> DataFrame:
     """Activity types keyed by ``activity_key`` (lower-case, right-trimmed).
@@ -68,20 +29,9 @@ def activity_type_lookup(activity_types: DataFrame) -> DataFrame:
 def with_activity_type(df: DataFrame, activity_types: DataFrame, columns: list[str],
                        activity_col: str = "activity", prefix: str = "") -> DataFrame:
     """Attach the named activity-type columns by normalised activity name (NULL when unmatched)."""
-    rows = small_rows(activity_types)
-    if rows is not None:
-        ordered = sorted(rows, key=lambda r: (r["activity"] is None, r["activity"] or ""))
-        probe = text_key(activity_col)
-        added = {}
-        for c in columns:
-            pairs = [(r["activity"].rstrip(" ").lower(), r[c]) for r in ordered if r["activity"] is not None]
-            added[prefix + c] = F.try_element_at(literal_map(pairs), probe)
-        return df.withColumns(added)
     lookup = activity_type_lookup(activity_types).select(
-        "activity_key", *[F.col(c).alias(prefix + c) for c in columns])
-    return (df.withColumn("_akey", text_key(activity_col))
-              .join(lookup, F.col("_akey") == lookup["activity_key"], "left")
-              .drop("_akey", "activity_key"))
+        F.col("activity_key").alias("_akey"), *[F.col(c).alias(prefix + c) for c in columns])
+    return df.withColumn("_akey", text_key(activity_col)).join(lookup, "_akey", "left").drop("_akey")
 
 
 def decode_lookups(df: DataFrame, lookup: DataFrame, roles: Mapping[str, str],
@@ -89,44 +39,23 @@ def decode_lookups(df: DataFrame, lookup: DataFrame, roles: Mapping[str, str],
     """Decode several id columns against one code table.
 
     ``roles`` maps each id column of ``df`` to the name of its decoded text
-    column; an unknown or NULL id decodes to NULL.  A small code table
-    becomes one literal map shared by every role; a large one is joined once
-    per role.
+    column; an unknown or NULL id decodes to NULL.
     """
-    rows = small_rows(lookup)
-    if rows is not None:
-        codes = literal_map(sorted(((r[id_col], r[text_col]) for r in rows), key=lambda p: (p[0] is None, p[0])))
-        return df.withColumns({dest: F.try_element_at(codes, F.col(src)) for src, dest in roles.items()})
-    codes_df = lookup.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropDuplicates(["_id"])
-    out = df
-    for src, dest in roles.items():
-        role = codes_df.select(F.col("_id").alias(f"_id_{dest}"), F.col("_text").alias(dest))
-        out = out.join(role, out[src] == role[f"_id_{dest}"], "left").drop(f"_id_{dest}")
-    return out
-
-
-def member_of(dim: DataFrame, key: str, value: Column) -> Column | None:
-    """``value IN (dim.key)`` as a literal set test when the dimension is small, else None."""
-    rows = small_rows(dim)
-    if rows is None:
-        return None
-    return value.isin(sorted({r[key] for r in rows if r[key] is not None}))
+    codes = lookup.groupBy(F.col(id_col).alias("_id")).agg(F.min(text_col).alias("_text"))
+    for source, decoded in roles.items():
+        role = codes.select(F.col("_id").alias("_code"), F.col("_text").alias(decoded))
+        df = df.withColumn("_code", F.col(source)).join(role, "_code", "left").drop("_code")
+    return df
 
 
 def in_dimension(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
                  flag: str) -> DataFrame:
     """Add boolean ``flag``: does ``left_key`` appear in ``dim.right_key``."""
-    test = member_of(dim, right_key, F.col(left_key))
-    if test is not None:
-        return df.withColumn(flag, F.coalesce(test, F.lit(False)))
-    keys = dim.select(F.col(right_key).alias("_k")).distinct().withColumn(flag, F.lit(True))
-    return (df.join(keys, df[left_key] == keys["_k"], "left").drop("_k")
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    keys = dim.select(F.col(right_key).alias("_key")).distinct().withColumn(flag, F.lit(True))
+    return (df.withColumn("_key", F.col(left_key)).join(keys, "_key", "left").drop("_key")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def semi_join_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` appears in ``dim`` (a set test for a small dimension)."""
-    test = member_of(dim, key, F.col(key))
-    if test is not None:
-        return df.where(test)
+    """Rows of ``df`` whose ``key`` appears in ``dim``."""
     return df.join(dim.select(key).distinct(), key, "left_semi")

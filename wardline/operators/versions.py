@@ -1,57 +1,25 @@
 """Latest-version selection and de-duplication.
 
 Rows of the activity fact are re-sent when corrected: the current version of
-an activity is its row with the greatest ``loaded_at``.  The selection is an
-aggregation rather than a window so that map-side partial aggregation
-collapses repeats before the shuffle; a key with a huge number of copies is
-reduced inside every map task instead of landing whole on one reducer.
+an activity is its row with the greatest ``loaded_at``.  ``row_number() = 1``
+lets every map task keep its best row per key before the shuffle, so a key
+with very many copies is never held whole in one task.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _lowest_when_null(df: DataFrame, order: str | Column) -> Column:
-    """An ordering value that is never NULL, with NULL sorting below every real value.
-
-    ``max_by`` ignores rows whose ordering is NULL; mapping NULL to the
-    type's lowest value keeps such rows eligible (a key whose only version
-    is NULL still returns its row) while the ordering stays a plain column.
-    """
-    if isinstance(order, str):
-        dtype = df.schema[order].dataType
-        c = F.col(order)
-        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-            return F.coalesce(c, F.lit(dt.datetime(1, 1, 1)).cast(dtype))
-        if isinstance(dtype, T.DateType):
-            return F.coalesce(c, F.lit(dt.date(1, 1, 1)))
-        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            return F.coalesce(c.cast("long"), F.lit(-(2 ** 63)))
-        order = c
-    return F.struct(order.isNotNull().alias("_present"), order.alias("_value"))
+from pyspark.sql.window import Window
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple (NULL lowest).
-
-    Every column is its own ``max_by`` aggregate.  Catalyst drops the
-    aggregates a query never reads, so the scan below reads only the columns
-    the query uses (plus key and order).  Rows tied on the whole order tuple
-    must be copies of each other, as they are for re-sent activity rows;
-    otherwise columns could come from different tied rows.
-    """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    parts = [_lowest_when_null(df, o) for o in order]
-    ordering = parts[0] if len(parts) == 1 else F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(parts)])
-    picked = df.groupBy(*keys).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in rest])
-    return picked.select(*df.columns)
+    """One row per ``keys``: the row with the greatest ``order`` tuple (NULL lowest)."""
+    newest = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def current_versions(df: DataFrame, key: str = "unique_id", version: str = "loaded_at") -> DataFrame:
@@ -66,19 +34,3 @@ def current_versions(df: DataFrame, key: str = "unique_id", version: str = "load
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row de-duplication."""
     return df.distinct()
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per ``keys`` with the greatest ``version``, keeping every column.
-
-    For loads that carry all columns this set-based form is cheaper than
-    one aggregate per column: a hash aggregate finds each key's latest
-    version, a semi-join keeps the rows holding it, and ``distinct``
-    collapses their copies.  Each step combines map-side or lets adaptive
-    execution split a hot key, so a key with many rows is never sorted in
-    one task.  Rows tied on the version must be copies of each other.
-    """
-    keys = list(keys)
-    latest = df.groupBy(*keys).agg(F.max(version).alias("_latest"))
-    cond = [df[k] == latest[k] for k in keys] + [df[version].eqNullSafe(latest["_latest"])]
-    return df.join(latest, cond, "left_semi").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import fallback_code, recode_values
 from wardline.functions.dates import month_start, weeks_days_label, year_boundaries
-from wardline.functions.text import normalize_code, text_key
+from wardline.functions.text import normalize_code, text_is, text_key
 from wardline.operators.aggregates import pivot_average
 from wardline.operators.lookups import in_dimension, with_activity_type
 from wardline.operators.rules import Rule, classify_rules
@@ -158,7 +158,7 @@ def top_hospitals_by_activity(activity: DataFrame, n: int = 5) -> DataFrame:
     Counting first leaves one row per month and hospital, so the ranking
     window sorts a handful of rows per month whatever the table size.
     """
-    counts = (activity.where(F.col("attendance_flag") == ATTENDED)
+    counts = (activity.where(text_is("attendance_flag", ATTENDED))
               .groupBy(month_start("activity_date").alias("month"), "hospital")
               .agg(F.count(F.lit(1)).alias("attended")))
     w = Window.partitionBy("month").orderBy(F.col("attended").desc(), F.col("hospital").asc())
@@ -450,7 +450,7 @@ def referral_to_treatment_wait(activity: DataFrame, activity_types: DataFrame) -
     that date.  The exact median is ``percentile_disc(0.5)``, which keeps
     one counter per distinct wait rather than every row.
     """
-    typed = with_activity_type(activity.where(F.col("attendance_flag") == ATTENDED)
+    typed = with_activity_type(activity.where(text_is("attendance_flag", ATTENDED))
                                .select("referral_id", "activity", "activity_date", "referral_date", "service_name"),
                                activity_types, ["activity_group"])
     treatments = typed.where(F.col("activity_group") == "Treatment")
@@ -518,7 +518,7 @@ def sex_consistency_override(activity: DataFrame, activity_types: DataFrame) ->
     """Report sex as 'X' where 'Male' contradicts a TOP service or a contraceptive device."""
     typed = with_activity_type(activity.select("unique_id", "sex", "service_name", "activity"),
                                activity_types, ["larc_type"])
-    contradicted = (F.col("sex") == "Male") & (
+    contradicted = text_is("sex", "Male") & (
         (text_key("service_name") == "top") | F.col("larc_type").isNotNull())
     reported = F.when(contradicted, F.lit("X")).otherwise(F.col("sex"))
     return typed.select("unique_id", "sex", reported.alias("sex_reported"),
@@ -549,7 +549,7 @@ def care_episodes(activity: DataFrame, gap_days: int = 30) -> DataFrame:
     gap-detecting window runs over distinct days only: its partitions are
     bounded by the calendar, not by how many rows a patient has.
     """
-    att = activity.where(F.col("attendance_flag") == ATTENDED)
+    att = activity.where(text_is("attendance_flag", ATTENDED))
     triples = att.groupBy("patient_id", "activity_date", "referral_id").agg(F.count(F.lit(1)).alias("n"))
     days = triples.groupBy("patient_id", "activity_date").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("patient_id").orderBy("activity_date")
@@ -584,7 +584,7 @@ FROM e GROUP BY 1, 2
 
 def distinct_patients_approx(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct attending patients per month and hospital."""
-    return (activity.where(F.col("attendance_flag") == ATTENDED)
+    return (activity.where(text_is("attendance_flag", ATTENDED))
             .groupBy(month_start("activity_date").alias("month"), "hospital")
             .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate")))
 

@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import fallback_code
 from wardline.functions.dates import as_date, year_boundaries
 from wardline.functions.text import normalize_code, text_contains, text_in, text_is
-from wardline.operators.lookups import semi_join_dimension, small_rows, with_activity_type
+from wardline.operators.lookups import semi_join_dimension, with_activity_type
 from wardline.operators.relational import asof_previous
 from wardline.operators.rules import Rule, classify_rules
 from wardline.operators.versions import current_versions
 from wardline.session import run_folder
-from wardline.sources.tables import Warehouse, publish_view
+from wardline.sources.tables import Warehouse, publish_view, scan_table
 
 # Appointment statuses that count as an attendance.
 ATTENDED_STATUSES = ("Seen", "Awaiting Result", "Supplied", "Discharged", "Arrived", "Administered", "Admitted",
@@ -62,6 +62,7 @@ class ExtractParams:
     excluded_patients: tuple[str, ...] = ()
     excluded_clinics: tuple[str, ...] = ()
     clinic_recodes: dict[str, str] = field(default_factory=dict)
+    care_rules: tuple[Rule, ...] = ()  # ordered care activity rules; empty: CARE_ACTIVITY_RULES
 
 
 DEFAULT = ExtractParams()
@@ -79,12 +80,8 @@ def attended(df: DataFrame) -> DataFrame:
 def in_scope(activity: DataFrame, sites: DataFrame, p: ExtractParams = DEFAULT) -> DataFrame:
     """Attended rows in the period at a site that is present and not excluded by status."""
     rows = attended(activity.where(F.col("activity_date").between(as_date(p.period_start), as_date(p.period_end))))
-    site_rows = small_rows(sites)
-    if site_rows is not None:
-        allowed = sorted({r["hospital"] for r in site_rows
-                          if r["hospital"] is not None and r["site_status"] not in p.excluded_site_status})
-        return rows.where(F.col("hospital").isin(allowed))
-    ok_sites = sites.where(~F.col("site_status").isin(list(p.excluded_site_status))).select("hospital")
+    excluded = F.coalesce(text_in("site_status", p.excluded_site_status), F.lit(False))
+    ok_sites = sites.where(~excluded).select("hospital")
     return semi_join_dimension(rows, ok_sites, "hospital")
 
 
@@ -350,7 +347,7 @@ def method_transitions(activity: DataFrame, sites: DataFrame, activity_types: Da
 
     The previous method is the device of the patient's medication on the
     latest earlier date, else the device removed that day.  A link to a
-    collection is replaced by a treatment on the referral within 14 days; a
+    collection is replaced by a treatment on the referral within 14 days, if there is one; a
     medication without any link by one within 20 days.  Medications left
     without an appointment are dropped.
     """
@@ -364,8 +361,7 @@ def method_transitions(activity: DataFrame, sites: DataFrame, activity_types: Da
     relinked = relink_to_referral(anchors, treatment_candidates(activity, activity_types)).select(
         F.col("unique_id").alias("med_unique_id"), "relinked_unique_id")
     rows = links.join(prev, "med_unique_id", "left").join(relinked, "med_unique_id", "left")
-    appointment = F.coalesce("relinked_unique_id", F.when(F.col("linked_group") != "Collection",
-                                                          F.col("linked_unique_id")))
+    appointment = F.coalesce("relinked_unique_id", "linked_unique_id")
     previous = F.coalesce("previous_larc_type", "removal_larc")
     out = rows.select(
         "med_unique_id", "patient_id", "referral_id", "activity_date", appointment.alias("appointment_unique_id"),
@@ -465,9 +461,9 @@ CARE_ACTIVITY_RULES = [
     Rule(40, [("service_name", "is", "Vasectomy"), ("activity", "is", "Vasectomy Consultation")], "14"),
     Rule(41, [("service_name", "is", "Vasectomy"), ("activity", "is", "Vasectomy Procedure")], "15"),
     Rule(42, [("service_name", "is", "Vasectomy"), ("activity", "is", "Semen Analysis")], "16"),
-    Rule(50, [("previous_method", "is", "Implant")], "19"),
-    Rule(51, [("previous_method", "is", "IUS")], "20"),
-    Rule(52, [("previous_method", "is", "IUD")], "21"),
+    Rule(50, [("medication_previous", "is", "Implant")], "19"),
+    Rule(51, [("medication_previous", "is", "IUS")], "20"),
+    Rule(52, [("medication_previous", "is", "IUD")], "21"),
     Rule(60, [("activity", "contains", "LARC"), ("current_method", "not_null", None)], "01"),
 ]
 
@@ -495,9 +491,11 @@ def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: Dat
     coded = rows.join(transitions, "unique_id", "left").join(procs, "unique_id", "left")
     coded = coded.withColumn("current_method", F.coalesce(F.col("_mt._mt_current"), F.col("_po_current"))) \
                  .withColumn("previous_method", F.coalesce(F.col("_mt._mt_previous"), F.col("_po_previous"))) \
+                 .withColumn("medication_previous", F.col("_mt._mt_previous")) \
                  .withColumn("_status", F.coalesce(F.col("_mt._mt_status"), F.col("_po_status")))
     if postcodes is not None:
-        pc = postcodes.select(normalize_code("pcds").alias("_pc"), "lsoa", "local_authority")
+        pc = postcodes.groupBy(normalize_code("pcds").alias("_pc")).agg(
+            F.min("lsoa").alias("lsoa"), F.min(F.expr("nullif(trim(local_authority), '')")).alias("local_authority"))
         coded = coded.withColumn("_pc", normalize_code("patient_postcode")).join(pc, "_pc", "left").drop("_pc")
     else:
         coded = coded.withColumn("lsoa", F.lit(None).cast("string")).withColumn("local_authority",
@@ -506,7 +504,7 @@ def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: Dat
               .when(text_is("service_name", "TOP"), "2").when(text_is("service_name", "Vasectomy"), "1")
               .otherwise("X"))
     remote = text_contains("activity", "phone") | text_contains("activity", "tele")
-    care, _ = classify_rules(CARE_ACTIVITY_RULES, None)
+    care, _ = classify_rules(list(p.care_rules or CARE_ACTIVITY_RULES), None)
     method_map = F.create_map(*[F.lit(x) for kv in MAIN_METHOD_CODES.items() for x in kv])
     main = F.coalesce(F.try_element_at(method_map, F.col("current_method")), F.col("current_method"))
     return coded.select(
@@ -525,8 +523,12 @@ def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: Dat
         F.coalesce(care, F.col("_po_code")).alias("srh_care_activity_1"))
 
 
+def postcode_directory(spark: SparkSession, root: str) -> DataFrame:
+    return scan_table(spark, root, "postcode_directory").withColumnRenamed("postcode", "pcds")
+
+
 def run_attendance_coding(spark: SparkSession, root: str) -> DataFrame:
-    return attendance_coding(*_wh(spark, root))
+    return attendance_coding(*_wh(spark, root), postcode_directory(spark, root))
 
 
 # ---------------------------------------------------------------- 7. the extract
@@ -554,9 +556,9 @@ def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: Da
                        postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
     """The published extract: one row per attendance, 25 columns, nine always blank."""
     coded = attendance_coding(activity, sites, activity_types, postcodes, p)
-    coded = coded.where(~F.coalesce(F.col("monitoring_contract").isin(list(p.excluded_contracts)), F.lit(False)))
+    coded = coded.where(~F.col("monitoring_contract").isin(list(p.excluded_contracts)))
     best = coded.groupBy("unique_id").agg(F.max_by(F.struct(*coded.columns), F.struct(
-        F.col("contraception_method_status"), -F.coalesce(F.col("contraception_main_method").cast("double"),
+        F.col("contraception_method_status"), -F.coalesce(F.expr("try_cast(contraception_main_method AS double)"),
                                                           F.lit(0.0)))).alias("r"))
     best = best.select("r.*")
     firsts = first_activity_ids(activity).withColumn("_first", F.lit(True))
@@ -589,7 +591,7 @@ def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: Da
 
 def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:
     """Build the extract and publish it as the session view ``attendance_extract``."""
-    return publish_view(attendance_extract(*_wh(spark, root)), "attendance_extract")
+    return publish_view(attendance_extract(*_wh(spark, root), postcode_directory(spark, root)), "attendance_extract")
 
 
 def extract_submission_summary(extract: DataFrame) -> DataFrame:

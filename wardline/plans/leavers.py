@@ -47,23 +47,22 @@ def leaver_feed_run(wh: Warehouse, ledger: RunLedger, as_of: dt.date, run_id: st
     sent = emit_once(ledger, stamped, "employee_id", run_id)
     if stop_before_return:
         raise RunStopped(run_id)
-    return sent.select(*FEED_COLUMNS)
+    return sent.select(*FEED_COLUMNS).drop("employee_id")
 
 
-def leaver_feed(spark: SparkSession, root: str, ledger_path: str, as_of: dt.date = HR_AS_OF,
-                run_id: str | None = None) -> DataFrame:
-    """Run the feed for ``as_of`` against the ledger at ``ledger_path``."""
-    ledger = RunLedger(spark, ledger_path, LEDGER_SCHEMA)
-    return leaver_feed_run(Warehouse(spark, root), ledger, as_of, run_id or f"{as_of.isoformat()}-{_stamp()}")
-
+def leaver_feed(spark: SparkSession, root: str, ledger_path: str, run_id: str, as_of: dt.date = HR_AS_OF) -> DataFrame:
+    """Run the feed for ``as_of`` against the ledger at ``ledger_path``.
 
-def _stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    ``run_id`` names the scheduled run: a retry under the same id returns the
+    rows again, a new run finds them sent.
+    """
+    ledger = RunLedger(spark, ledger_path, LEDGER_SCHEMA)
+    return leaver_feed_run(Warehouse(spark, root), ledger, as_of, run_id)
 
 
 def run_leaver_feed(spark: SparkSession, root: str) -> DataFrame:
     """The feed for the reporting date against a new, empty ledger."""
-    return leaver_feed(spark, root, run_folder(spark, "leaver_ledger"))
+    return leaver_feed(spark, root, run_folder(spark, "leaver_ledger"), HR_AS_OF.isoformat())
 
 
 def daily_reruns(spark: SparkSession, root: str, ledger_path: str, first: dt.date = dt.date(2025, 6, 1),

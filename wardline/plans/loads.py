@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from wardline.functions.dates import as_date, month_start
 from wardline.operators.lookups import in_dimension
 from wardline.operators.updates import delete_where
-from wardline.operators.versions import latest_rows
+from wardline.operators.versions import latest_by
 from wardline.session import run_folder
 from wardline.sources.schemas import BOOKING_HISTORY, EMPLOYEES, PATIENT_ACTIVITY, TABLES
 from wardline.sources.sinks import VersionedTable
@@ -65,7 +65,7 @@ def activity_ingest(raw: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFr
     else a hospital missing from the sites.  Valid rows gain
     ``activity_month`` for partitioning.
     """
-    checked = in_dimension(latest_rows(raw, ["unique_id"], "loaded_at"), sites, "hospital", "hospital", "_known")
+    checked = in_dimension(latest_by(raw, ["unique_id"], ["loaded_at"]), sites, "hospital", "hospital", "_known")
     mismatch = (F.col("fee").isNotNull() & F.col("mff").isNotNull() & F.col("total_fee").isNotNull()
                 & (F.col("total_fee") != F.col("fee") + F.col("mff")))
     good, bad = split_quarantine(checked, [("fee_mismatch", mismatch), ("unknown_site", ~F.col("_known"))])
@@ -147,7 +147,7 @@ def upsert_latest(table: DataFrame, batch: DataFrame, key: str = "unique_id", ve
     """
     keys = batch.select(key).distinct()
     untouched = table.join(keys, key, "left_anti")
-    touched = latest_rows(table.join(keys, key, "left_semi").unionByName(batch), [key], version)
+    touched = latest_by(table.join(keys, key, "left_semi").unionByName(batch), [key], [version])
     return untouched.unionByName(touched)
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.lookups import literal_map, small_rows
 from wardline.operators.updates import update_from, update_where_keyed
 from wardline.plans.activity import CURRENT_SQL, current_activity
 from wardline.session import run_folder
@@ -130,10 +129,6 @@ def cost_centre_lookup(activity: DataFrame, sites: DataFrame, ids: DataFrame) ->
     wanted = ids.select(F.col("audit_id")).distinct()
     matched = audit_id(activity).join(wanted, "audit_id", "left_semi")
     one = matched.groupBy("audit_id").agg(F.min("hospital").alias("hospital"))
-    site_rows = small_rows(sites)
-    if site_rows is not None:
-        centres = literal_map(sorted(((r["hospital"], r["cost_centre"]) for r in site_rows if r["hospital"]),
-                                     key=lambda p: p[0]))
-        return one.select("audit_id", "hospital", F.try_element_at(centres, F.col("hospital")).alias("cost_centre"))
-    return one.join(sites.select("hospital", "cost_centre"), "hospital", "left").select(
+    centres = sites.groupBy("hospital").agg(F.min("cost_centre").alias("cost_centre"))
+    return one.join(centres, "hospital", "left").select(
         "audit_id", "hospital", "cost_centre")

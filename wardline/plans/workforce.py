@@ -120,12 +120,13 @@ WITH l AS (SELECT * FROM employment_status WHERE status_name = 'Terminated' AND
 a AS (SELECT * FROM staff_assignments WHERE lower(rtrim(is_primary)) = 'true' AND manager_id IS NOT NULL
       AND effective_start <= TIMESTAMP '2025-06-30 00:00:00'
       AND (effective_end IS NULL OR effective_end >= TIMESTAMP '2025-06-30 00:00:00'))
-SELECT DISTINCT e.employee_id, e.first_name, e.last_name, e.display_name, a.job_name AS description, a.site AS office,
+SELECT first_name, last_name, display_name, description, office, e_mail, job_title, department, company, manager,
+  leaver_date, leaving_type FROM (SELECT DISTINCT e.employee_id, e.first_name, e.last_name, e.display_name, a.job_name AS description, a.site AS office,
   e.login_name AS e_mail, a.job_name AS job_title, a.location_name AS department,
   replace(l.employee_group, ' Colleague', '') AS company, m.display_name AS manager,
   CAST(l.effective_start AS DATE) AS leaver_date, 'Leaving Permanently' AS leaving_type
 FROM l JOIN employees e ON e.employee_id = l.employee_id JOIN a ON a.employee_id = l.employee_id
-LEFT JOIN employees m ON m.employee_id = a.manager_id
+LEFT JOIN employees m ON m.employee_id = a.manager_id)
 """
 
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -59,17 +60,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/wardline/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be checked with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Spark-readable dataset exists at ``path``."""
-    if path.startswith("file:") or "://" not in path:
-        return os.path.exists(local_path(path))
+    """Whether Spark finds anything at ``path``; any failure but a missing path is raised."""
     try:
-        spark.read.format("parquet").load(path).limit(0).collect()
+        spark.read.schema("found int").parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.operators.versions import latest_by, latest_rows
+from wardline.operators.versions import latest_by
 from wardline.session import path_exists
 
 COMMITS = T.StructType([
@@ -99,7 +99,7 @@ class VersionedTable:
         version = (head[0] + 1) if head else 1
         folder = f"{self.path}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         write_table(df, folder, partition_by)
-        rows = self.spark.read.parquet(folder).count()
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()
         record = self.spark.createDataFrame(
             [(version, folder, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), through)], COMMITS)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
@@ -184,10 +184,6 @@ class KeyedTable:
         parts, _ = self._parts(before_batch)
         if keys is not None:
             parts = parts.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
-        # With an order of its own, rows tied on it are copies, so the batch
-        # id is only needed to order tables that have none.
-        if len(self.order) == 1:
-            return latest_rows(parts.drop("_batch"), self.keys, self.order[0]).select(*self.schema.names)
         merged = latest_by(parts, self.keys, self.order or ["_batch"])
         return merged.select(*self.schema.names)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.operators.versions import latest_rows
+from wardline.operators.versions import latest_by
 from wardline.session import run_folder
 from wardline.sources.schemas import PATIENT_ACTIVITY
 from wardline.sources.sinks import KeyedTable
@@ -25,7 +25,7 @@ def activity_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_activity_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Reduce a micro-batch to its latest versions and upsert them."""
-    table.upsert(latest_rows(batch, ["unique_id"], "loaded_at"), batch_id)
+    table.upsert(latest_by(batch, ["unique_id"], ["loaded_at"]), batch_id)
 
 
 def activity_stream_ingest(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:
@@ -64,10 +64,10 @@ def update_daily_counts(activity: KeyedTable, counts: KeyedTable, batch: DataFra
     writes.  The batch's de-duplicated rows and their previous versions are
     kept for the duration of the call because several writes read them.
     """
-    fresh = latest_rows(batch, ["unique_id"], "loaded_at").persist()
+    fresh = latest_by(batch, ["unique_id"], ["loaded_at"]).persist()
     keys = fresh.select("unique_id")
     prior = activity.read(keys=keys, before_batch=batch_id).persist()
-    winners = latest_rows(prior.unionByName(fresh), ["unique_id"], "loaded_at")
+    winners = latest_by(prior.unionByName(fresh), ["unique_id"], ["loaded_at"])
     attended = F.when(F.col("attendance_flag") == "Y", 1).otherwise(0)
     delta = (winners.select("activity_date", "hospital", F.lit(1).alias("d_rows"), attended.alias("d_att"))
              .unionByName(prior.select("activity_date", "hospital", F.lit(-1).alias("d_rows"),
