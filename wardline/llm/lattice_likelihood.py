@@ -28,7 +28,7 @@ from wardline.sources.tables import scan_table
 
 FREQUENT = 1_000_000
 ROUNDS = 3
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000  # their lattices fit a core's cache
 COUNTED_AT_ONCE = 500_000
 UNSEEN = 0.01
 

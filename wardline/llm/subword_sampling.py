@@ -139,14 +139,11 @@ def encode_samples(texts: list[str], keys: list, vocabulary: Vocabulary, count:
     words = list(dict.fromkeys(w for text in cut for w in text))
     place = {w: i for i, w in enumerate(words)}
     lattice = build_lattice(words, vocabulary)
-    reach = len(lattice.weight)
     nodes = np.arange(len(lattice.forward))
-    chance = np.zeros((len(nodes), reach))
-    for n in range(reach):
-        ends = np.flatnonzero(lattice.piece[n] != -1)
-        chance[ends, n] = np.exp(lattice.forward[ends - n - 1] + lattice.weight[n, ends] - lattice.forward[ends])
-    up_to = chance.cumsum(1, dtype=np.float32)
-    up_to[chance[:, ::-1].cumsum(1)[:, ::-1] == chance] = 1  # nothing longer follows, whatever rounding says
+    chance = lattice.chance.T.copy()
+    up_to = chance.cumsum(1)
+    longest = chance.shape[1] - 1 - (chance[:, ::-1] > 0).argmax(1)
+    up_to[np.arange(chance.shape[1]) >= longest[:, None]] = 1  # nothing longer follows, whatever rounding says
     choices = Choices(chance, up_to, lattice.piece.T.copy())
     spelling = np.zeros(len(nodes), np.uint32)
     spelling[np.setdiff1d(nodes, lattice.first, assume_unique=True)] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)

@@ -19,8 +19,7 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = 0x2581
 LITERAL_SPACE_MARK = 0x110000  # stands for a text's own U+2581, which is spelt in bytes
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-FILTER_BITS = 20
+FILTER_BITS = 16
 #: Words with the space before them, and single white-space characters.
 WORDS = re.compile(r" ?\S+|\s")
 
@@ -73,12 +72,15 @@ def load_vocabulary(path: str) -> Vocabulary:
     for length in range(1, longest + 1):
         own = np.array([i for i in plain if len(model.id_to_piece(i)) == length], np.int64)
         points = np.array([[ord(c) for c in model.id_to_piece(int(i))] for i in own], np.uint64).reshape(len(own), length)
-        value = (points * np.cumprod(np.full(length, BASE))).sum(1, dtype=np.uint64)
+        value = np.zeros(len(own), np.uint64)
+        for letter in points.T:
+            value = value * BASE + letter
         rank = np.argsort(value)
         hashes.append(value[rank])
         ids.append(own[rank])
-    seen = np.zeros(1 << FILTER_BITS, bool)
-    seen[np.concatenate(hashes) >> np.uint64(64 - FILTER_BITS)] = True
+    seen = np.zeros((longest, 1 << FILTER_BITS), bool)  # by length, the leading bits of the pieces' hashes
+    for row, value in zip(seen, hashes):
+        row[value >> np.uint64(64 - FILTER_BITS)] = True
     return Vocabulary(hashes, ids, seen, scores - total, -12.0, byte)
 
 
@@ -87,14 +89,14 @@ class WordLattice:
     """Lattices of several words; word ``w`` has the nodes ``first[w]`` to ``last[w]``.
 
     ``piece[l, n]`` is the id of the piece of ``l + 1`` characters that ends at
-    node ``n`` (-1: none, -2: the bytes of one character) and ``weight[l, n]``
-    its log score; ``forward[n]`` is the log of all segmentations up to ``n``.
+    node ``n`` (-1: none, -2: the bytes of one character) and ``chance[l, n]``
+    its share of all segmentations up to ``n``, whose log sum is ``forward[n]``.
     """
 
     first: np.ndarray
     last: np.ndarray
     piece: np.ndarray
-    weight: np.ndarray
+    chance: np.ndarray
     forward: np.ndarray
     size: np.ndarray  # UTF-8 bytes of the character that ends at each node
 
@@ -116,59 +118,59 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> WordLattice:
         char[inside] = code_points("".join(words))
     place = np.arange(nodes) - np.repeat(first, length + 1)
     size = np.where(char == LITERAL_SPACE_MARK, 3, np.where(char == SPACE, 1, 1 + (char > 127) + (char > 2047) + (char > 65535)))
-    powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, BASE))
-    back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(powers) - 1, INVERSE)]))
-    spelt = np.cumsum(np.where(inside, char * powers[np.maximum(place - 1, 0)], np.uint64(0)), dtype=np.uint64)
+    value = np.zeros(nodes, np.uint64)  # hash of the characters that end at each node, one more in every pass
     longest = len(vocabulary.hashes)
     piece = np.full((longest, nodes), -1, np.int32)
-    weight = np.full((longest, nodes), -np.inf, np.float32)
+    chance = np.full((longest, nodes), -np.inf, np.float32)  # log scores until the recursion
     for n in range(longest):
-        ends = np.flatnonzero(place > n)
-        value = (spelt[ends] - spelt[ends - n - 1]) * back[place[ends] - n - 1]
-        maybe = vocabulary.seen[value >> np.uint64(64 - FILTER_BITS)]
-        ends, value = ends[maybe], value[maybe]
+        value[1:] = value[:-1] * BASE + char[1:]
         known = vocabulary.hashes[n]
         if not len(known):
             continue
-        at = np.minimum(np.searchsorted(known, value), len(known) - 1)
-        found = known[at] == value
-        piece[n, ends[found]] = vocabulary.ids[n][at[found]]
-        weight[n, ends[found]] = vocabulary.scores[piece[n, ends[found]]]
+        ends = np.flatnonzero(vocabulary.seen[n].take((value >> np.uint64(64 - FILTER_BITS)).view(np.int64)) & (place > n))
+        at = np.minimum(np.searchsorted(known, value[ends]), len(known) - 1)
+        found = known[at] == value[ends]
+        ends, ids = ends[found], vocabulary.ids[n][at[found]]
+        piece[n, ends] = ids
+        chance[n, ends] = vocabulary.scores[ids]
     bare = inside & (piece[0] == -1)
     piece[0, bare] = -2
-    weight[0, bare] = vocabulary.byte_score * size[bare]
+    chance[0, bare] = vocabulary.byte_score * size[bare]
     forward = np.zeros(nodes)
     order = np.argsort(-length, kind="stable")
     for t in range(1, int(length.max(initial=0)) + 1):
         node = first[order[:np.searchsorted(-length[order], -t, "right")]] + t
         reach = min(t, longest)
         back_steps = node - np.arange(1, reach + 1)[:, None]
-        forward[node] = np.logaddexp.reduce(forward[back_steps] + weight[:reach, node], axis=0)
-    return WordLattice(first, last, piece, weight, forward, size)
+        terms = forward[back_steps] + chance[:reach, node]
+        top = terms.max(0)
+        terms = np.exp(terms - top)
+        total = terms.sum(0)
+        forward[node] = top + np.log(total)
+        chance[:reach, node] = terms / total
+    chance[piece == -1] = 0
+    return WordLattice(first, last, piece, chance, forward, size)
 
 
 def expected_pieces(lattice: WordLattice, counts: np.ndarray, pieces: int) -> tuple[np.ndarray, float]:
-    """Expected uses of every piece, and of single bytes, in words that occur ``counts`` times."""
+    """Expected uses of every piece, and of single bytes, in words that occur ``counts`` times.
+
+    The counts flow from each word's end back to its start, split at every node by the chances of the steps into it.
+    """
     length = lattice.last - lattice.first
-    backward = np.full(len(lattice.forward), -np.inf)
-    backward[lattice.last] = 0
+    longest = len(lattice.chance)
+    visits = np.zeros(len(lattice.forward))
+    visits[lattice.last] = counts
     order = np.argsort(-length, kind="stable")
-    longest = len(lattice.weight)
-    for t in range(int(length.max(initial=0)) - 1, -1, -1):
-        words = order[:np.searchsorted(-length[order], -t - 1, "right")]
-        for n in range(longest):
-            words = words[length[words] > t + n]
-            if not len(words):
-                break
-            node = lattice.first[words] + t
-            backward[node] = np.logaddexp(backward[node], lattice.weight[n, node + n + 1] + backward[node + n + 1])
-    share = np.repeat(lattice.total(), length + 1)
-    times = np.repeat(counts, length + 1)
+    for t in range(int(length.max(initial=0)), 0, -1):
+        node = lattice.first[order[:np.searchsorted(-length[order], -t, "right")]] + t
+        reach = min(t, longest)
+        visits[node - np.arange(1, reach + 1)[:, None]] += visits[node] * lattice.chance[:reach, node]
     uses, of_bytes = np.zeros(pieces), 0.0
     for n in range(longest):
         ends = np.flatnonzero(lattice.piece[n] != -1)
-        chance = np.exp(lattice.forward[ends - n - 1] + lattice.weight[n, ends] + backward[ends] - share[ends]) * times[ends]
-        ids = lattice.piece[n, ends]
-        uses += np.bincount(ids[ids >= 0], chance[ids >= 0], pieces)
-        of_bytes += float((chance * lattice.size[ends])[ids == -2].sum())
+        ids, times = lattice.piece[n, ends], visits[ends] * lattice.chance[n, ends]
+        plain = ids >= 0
+        uses += np.bincount(ids[plain], times[plain], pieces)
+        of_bytes += float((times * lattice.size[ends])[~plain].sum())
     return uses, of_bytes
