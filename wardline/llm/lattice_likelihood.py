@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -126,19 +127,24 @@ def text_likelihood(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     scored = stored(words.mapInPandas(score, "word long, known long, base double, own double, total long"))
     head = scored.where(F.col("total") >= max(total / FREQUENT, 2)).drop("total").toPandas()
-    frequent = spark.sparkContext.broadcast((dict(zip(head.word.tolist(), range(len(head)))),
-                                             head[["known", "base", "own"]].to_numpy(float)))
+    head = head.sort_values("word")
+    frequent = spark.sparkContext.broadcast((head["word"].to_numpy(), head[["known", "base", "own"]].to_numpy(float)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, values = frequent.value
+        frequent_keys, values = frequent.value
+        places: dict[bytes, int] = {}  # rows of the frequent words met so far
         for batch in batches:
             rows = []
             for doc, apart, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
-                keys = list(map(_key, _words(text)))
-                found = [place.get(k, -1) for k in keys]
-                known, base, own = values[[f for f in found if f >= 0]].sum(0) if keys else (0.0, 0.0, 0.0)
-                rows.append((doc, apart, _key((text or "").encode()), len(keys) + 1, int(known), base, own,
-                             [k for k, f in zip(keys, found) if f < 0]))
+                words = _words(text)
+                at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+                new = [words[i] for i in np.flatnonzero(at < 0)]
+                keys = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
+                found = np.searchsorted(frequent_keys, keys)
+                common = np.searchsorted(frequent_keys, keys, "right") > found
+                places.update((new[i], int(found[i])) for i in np.flatnonzero(common))
+                known, base, own = values[np.concatenate([at[at >= 0], found[common]])].sum(0)
+                rows.append((doc, apart, _key((text or "").encode()), len(words) + 1, int(known), base, own, keys[~common]))
             yield pd.DataFrame(rows, columns=["doc_id", "held_out", "version", "n_tokens", "known", "base", "own", "rest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
