@@ -83,3 +83,21 @@ def test_submission_summary_totals(spark, sf001):
     totals = summary.agg(F.sum("attendances"), F.sum("initial_contacts")).collect()[0]
     assert totals[0] == ext.count()
     assert totals[1] == ext.where(F.col("initial_contact") == "Y").count()
+
+
+def test_amendments_name_what_changed(spark):
+    columns = X.EXTRACT_COLUMNS
+    schema = ", ".join(f"{c} {'date' if c == 'date_of_attendance' else 'string'}" for c in ["unique_id", *columns])
+
+    def records(*rows):
+        return spark.createDataFrame([tuple({"patient_id": "p", **r}.get(c) for c in ["unique_id", *columns]) for r in rows], schema)
+
+    was = records({"unique_id": "a"}, {"unique_id": "b", "gender": "1"}, {"unique_id": "c", "patient_id": "q"})
+    now = records({"unique_id": "a"}, {"unique_id": "b", "gender": "X", "age": "30"}, {"unique_id": "d"})
+    found = {tuple(r)[:4] for r in X.extract_amendments(was, now).collect()}
+    assert found == {("b", "changed", "gender,age", "p"), ("c", "withdrawn", None, "q"), ("d", "added", None, "p")}
+
+
+def test_nothing_to_amend_after_the_last_load(spark, sf001):
+    assert X.run_extract_amendments(spark, sf001, dt.datetime(2100, 1, 1)).isEmpty()
+    assert not X.run_extract_amendments(spark, sf001).isEmpty()

@@ -24,7 +24,7 @@ REPORTS = [
     workforce.run_worked_vs_leave, workforce.run_hr_snapshot_as_of, workforce.run_length_of_service,
     workforce.run_headcount_by_month, workforce.run_staff_turnover_rate, workforce.run_leavers_by_reason_month,
     workforce.run_sickness_hours_by_location, workforce.run_pay_by_ledger_month,
-    workforce.run_overlapping_leave_report, workforce.run_employee_number_latest,
+    workforce.run_sickness_review_scores, workforce.run_overlapping_leave_report, workforce.run_employee_number_latest,
     extract.run_medication_method_links, extract.run_previous_medication, extract.run_collection_relink,
     extract.run_method_transitions, extract.run_procedure_only_methods, extract.run_attendance_coding,
     extract.run_attendance_extract,

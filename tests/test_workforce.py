@@ -13,6 +13,7 @@ CASES = [
     ("headcount_by_month", W.run_headcount_by_month, W.HEADCOUNT_BY_MONTH_SQL),
     ("staff_turnover_rate", W.run_staff_turnover_rate, W.STAFF_TURNOVER_RATE_SQL),
     ("leavers_by_reason_month", W.run_leavers_by_reason_month, W.LEAVERS_BY_REASON_MONTH_SQL),
+    ("sickness_review_scores", W.run_sickness_review_scores, W.SICKNESS_REVIEW_SCORES_SQL),
     ("sickness_hours_by_location", W.run_sickness_hours_by_location, W.SICKNESS_HOURS_BY_LOCATION_SQL),
     ("pay_by_ledger_month", W.run_pay_by_ledger_month, W.PAY_BY_LEDGER_MONTH_SQL),
     ("overlapping_leave_report", W.run_overlapping_leave_report, W.OVERLAPPING_LEAVE_REPORT_SQL),

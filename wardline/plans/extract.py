@@ -552,9 +552,9 @@ def first_activity_ids(activity: DataFrame) -> DataFrame:
         F.min_by("unique_id", F.struct("activity_date", "unique_id")).alias("unique_id")).select("unique_id")
 
 
-def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
+def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
                        postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
-    """The published extract: one row per attendance, 25 columns, nine always blank."""
+    """The extract's record of every attendance it keeps: ``unique_id`` and the 25 columns, nine always blank."""
     coded = attendance_coding(activity, sites, activity_types, postcodes, p)
     coded = coded.where(~F.col("monitoring_contract").isin(list(p.excluded_contracts)))
     best = coded.groupBy("unique_id").agg(F.max_by(F.struct(*coded.columns), F.struct(
@@ -579,14 +579,20 @@ def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: Da
               .when(care.isin(list(FEMALE_ONLY_CARE_CODES)) & male, "X").otherwise(F.col("gender")))
     status = F.when(F.col("contraception_main_method").isNotNull(), F.col("contraception_method_status"))
     out = rows.select(
-        F.lit(p.organisation_id).alias("organisation_id"), "clinic_id", "patient_id", gender.alias("gender"), "age",
+        "unique_id", F.lit(p.organisation_id).alias("organisation_id"), "clinic_id", "patient_id", gender.alias("gender"), "age",
         "ethnicity", "lsoa_of_residence", "la_of_residence", "gp_practice_code", "date_of_attendance",
         F.when(F.col("_first"), "Y").otherwise("N").alias("initial_contact"), "consultation_medium_used",
         "location_type", F.coalesce(status, F.lit("")).alias("contraception_method_status"),
         F.coalesce("contraception_main_method", F.lit("")).alias("contraception_main_method"),
         *[F.lit("").alias(c) for c in BLANK_COLUMNS[:4]], "srh_care_activity_1",
         *[F.lit("").alias(c) for c in BLANK_COLUMNS[4:]])
-    return out.distinct().select(*EXTRACT_COLUMNS)
+    return out.select("unique_id", *EXTRACT_COLUMNS)
+
+
+def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
+                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
+    """The published extract: the different records of all attendances."""
+    return attendance_records(activity, sites, activity_types, postcodes, p).select(*EXTRACT_COLUMNS).distinct()
 
 
 def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -594,6 +600,37 @@ def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:
     return publish_view(attendance_extract(*_wh(spark, root), postcode_directory(spark, root)), "attendance_extract")
 
 
+SUBMITTED_AT = dt.datetime(2025, 4, 2)
+
+
+def extract_amendments(submitted: DataFrame, now: DataFrame) -> DataFrame:
+    """What changed between two sets of attendance records, for an amended submission.
+
+    One row per attendance that differs: ``change`` is ``added``, ``withdrawn``
+    or ``changed``, and ``changed_columns`` names the columns of a changed one.
+    """
+    record = F.struct(*EXTRACT_COLUMNS)
+    both = (submitted.select("unique_id", record.alias("was"))
+            .join(now.select("unique_id", record.alias("is")), "unique_id", "full"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"was.{c}").eqNullSafe(F.col(f"is.{c}")), F.lit(c)) for c in EXTRACT_COLUMNS]))
+    change = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "withdrawn").otherwise("changed")
+    latest = F.coalesce("is", "was")
+    return (both.where(~F.col("was").eqNullSafe(F.col("is")))
+            .select("unique_id", change.alias("change"),
+                    F.when(change == "changed", F.array_join(differing, ",")).alias("changed_columns"),
+                    latest["patient_id"].alias("patient_id"), latest["date_of_attendance"].alias("date_of_attendance")))
+
+
+def run_extract_amendments(spark: SparkSession, root: str, submitted_at: dt.datetime = SUBMITTED_AT) -> DataFrame:
+    """Amendments since ``submitted_at``, when the extract held only what had been loaded before."""
+    wh = Warehouse(spark, root)
+    loaded_before = wh.patient_activity.where(F.col("loaded_at") < F.lit(submitted_at).cast("timestamp_ntz"))
+    sides = [attendance_records(extract_activity(spark, rows), wh.sites, wh.activity_types, postcode_directory(spark, root))
+             for rows in (loaded_before, wh.patient_activity)]
+    return extract_amendments(*sides)
+
+
 def extract_submission_summary(extract: DataFrame) -> DataFrame:
     """Check totals for the statutory return: rows per clinic and care activity code.
 

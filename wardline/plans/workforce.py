@@ -11,9 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wardline.functions.dates import as_date, month_start, tenure_long, tenure_years
-from wardline.functions.text import text_contains, text_is
+from wardline.functions.text import text_contains, text_in, text_is
 from wardline.operators.hierarchy import walk_up
 from wardline.operators.temporal import (latest_valid, midnight, month_calendar, month_ends_covered,
                                          month_starts_covered, overlapping_pairs, valid_on)
@@ -357,6 +358,60 @@ FROM j GROUP BY 1, 2
 """
 
 
+SICKNESS_PAY_CODES = ("SICK", "SSP")
+REVIEW_AS_OF = dt.date(2025, 12, 31)
+REVIEW_DAYS = 364
+
+
+def sickness_review_scores(leave: DataFrame, as_of: dt.date = REVIEW_AS_OF, days: int = REVIEW_DAYS) -> DataFrame:
+    """Sickness spells, days and score of each employee, to decide who needs an absence review.
+
+    Counts the ``days`` days that end with ``as_of``.  A day is sick when any
+    part of it lies in an approved sickness span; a spell is an unbroken run of
+    such days.  The score, spells times spells times days, weighs many short
+    absences above one long one.
+
+    Spans are first reduced to the longest per employee and first day, so the
+    window sees at most ``days`` rows of an employee.
+    """
+    opening = as_of - dt.timedelta(days=days - 1)
+    sick = leave.where(text_is("status_name", "Approved") & text_in("pay_code", SICKNESS_PAY_CODES)
+                       & (F.col("end_at") > F.col("start_at")))
+    spans = sick.select(
+        "employee_id", F.greatest(F.to_date("start_at"), F.lit(opening)).alias("first_day"),
+        F.least(F.to_date(F.col("end_at") - F.expr("INTERVAL '0.000001' SECOND")), F.lit(as_of)).alias("last_day"))
+    spans = (spans.where("first_day <= last_day").groupBy("employee_id", "first_day")
+             .agg(F.max("last_day").alias("last_day")))
+    earlier = Window.partitionBy("employee_id").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("covered_to", F.max("last_day").over(earlier))
+    gap = F.coalesce(F.datediff("first_day", "covered_to"), F.lit(2))
+    fresh = F.datediff("last_day", F.greatest(F.date_sub("first_day", 1), F.col("covered_to")))
+    scores = spans.groupBy("employee_id").agg(
+        F.count_if(gap > 1).cast("int").alias("spells"), F.sum(F.greatest(fresh, F.lit(0))).cast("int").alias("days"),
+        F.max("last_day").alias("last_sick_day"))
+    spells = F.col("spells").cast("long")
+    return scores.select("employee_id", "spells", "days", (spells * spells * F.col("days")).alias("score"), "last_sick_day")
+
+
+def run_sickness_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return sickness_review_scores(Warehouse(spark, root).leave_spans)
+
+
+SICKNESS_REVIEW_SCORES_SQL = """
+WITH d AS (SELECT DISTINCT employee_id, CAST(unnest(generate_series(
+             greatest(date_trunc('day', start_at), TIMESTAMP '2025-01-02'),
+             least(date_trunc('day', end_at - INTERVAL 1 MICROSECOND), TIMESTAMP '2025-12-31'), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM leave_spans
+           WHERE lower(rtrim(status_name)) = 'approved' AND lower(rtrim(pay_code)) IN ('sick', 'ssp') AND end_at > start_at),
+r AS (SELECT *, lag(day) OVER (PARTITION BY employee_id ORDER BY day) AS before FROM d)
+SELECT employee_id, CAST(count(*) FILTER (before IS NULL OR day - before > 1) AS INTEGER) AS spells,
+       CAST(count(*) AS INTEGER) AS days,
+       count(*) FILTER (before IS NULL OR day - before > 1) * count(*) FILTER (before IS NULL OR day - before > 1) * count(*)
+         AS score, max(day) AS last_sick_day
+FROM r GROUP BY employee_id
+"""
+
+
 def pay_by_ledger_month(pay: DataFrame, assignments: DataFrame) -> DataFrame:
     """Monthly hours, pay and premium pay per finance ledger code.
 
