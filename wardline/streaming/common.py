@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.sources.schemas import TABLES
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """File stream over table ``name`` under ``root`` (a file or a folder of files)."""
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """File stream over table ``name`` under ``root`` (a file or a folder of files).
+
+    A batch takes up to ``max_files_per_trigger`` files; the rest follow in later batches.
+    """
     path = f"{root.rstrip('/')}/{{{name}.parquet}}"
     return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(path))
