@@ -101,3 +101,12 @@ def test_amendments_name_what_changed(spark):
 def test_nothing_to_amend_after_the_last_load(spark, sf001):
     assert X.run_extract_amendments(spark, sf001, dt.datetime(2100, 1, 1)).isEmpty()
     assert not X.run_extract_amendments(spark, sf001).isEmpty()
+
+
+def test_excluded_outcomes_rule_out_device_procedures(spark, sf001):
+    activity, sites, types = X._wh(spark, sf001)
+    activity = activity.withColumn("appointment_outcome", F.when(F.crc32("unique_id") % 2 == 0, "Not fitted "))
+    kept = X.procedure_only_methods(activity, sites, types, X.ExtractParams(excluded_outcomes=("not fitted",)))
+    every = X.procedure_only_methods(activity, sites, types).select("unique_id")
+    expected = {r[0] for r in every.where(F.crc32("unique_id") % 2 == 1).collect()}
+    assert expected and {r[0] for r in kept.select("unique_id").collect()} == expected

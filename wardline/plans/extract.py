@@ -61,6 +61,7 @@ class ExtractParams:
     excluded_contracts: tuple[str, ...] = ("Private Self Pay", "Discounted Private", "Staff LARC")
     excluded_patients: tuple[str, ...] = ()
     excluded_clinics: tuple[str, ...] = ()
+    excluded_outcomes: tuple[str, ...] = ()  # appointment outcomes that rule out a device procedure
     clinic_recodes: dict[str, str] = field(default_factory=dict)
     care_rules: tuple[Rule, ...] = ()  # ordered care activity rules; empty: CARE_ACTIVITY_RULES
 
@@ -134,7 +135,7 @@ def medication_method_links(activity: DataFrame, sites: DataFrame, activity_type
 # Activity columns the extract stages read.
 EXTRACT_ACTIVITY_COLUMNS = [
     "unique_id", "patient_id", "referral_id", "activity_date", "dob", "activity", "service_name", "source_type",
-    "procedure_performed", "appointment_status", "pricing_activity", "monitoring_contract", "hospital",
+    "procedure_performed", "appointment_status", "appointment_outcome", "pricing_activity", "monitoring_contract", "hospital",
     "nhs_location", "sex", "age_at_activity", "ethnicity", "patient_postcode", "eligibility_practice_code",
     "referral_practice_code", "patient_practice_code",
 ]
@@ -403,7 +404,8 @@ def procedure_only_methods(activity: DataFrame, sites: DataFrame, activity_types
     scoped = typed(in_scope(activity, sites, p), activity_types)
     meds = scoped.where(text_is("source_type", "Medication")).select("patient_id", "activity_date").distinct()
     procs = (scoped.where(F.col("activity_group").isin("Insertion", "Removal")
-                          & ~text_in("source_type", NON_APPOINTMENT_SOURCES))
+                          & ~text_in("source_type", NON_APPOINTMENT_SOURCES)
+                          & ~F.coalesce(text_in("appointment_outcome", p.excluded_outcomes), F.lit(False)))
              .join(meds, ["patient_id", "activity_date"], "left_anti"))
     text = F.coalesce(F.col("procedure_performed"), F.col("pricing_activity"))
     inserts = text_contains(text, "insert") | text_contains(text, "fitted") | text_contains(text, "replacement") \
