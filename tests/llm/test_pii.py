@@ -41,6 +41,7 @@ TEXTS = [
     "write to ann.b+c@mail.example.com or x@y, now", "é😀 call +1 (555) 010-9999 then 10.0.0.255 or 10.0.0.256",
     "card 4111 1111 1111 1111 and 4111-1111-1111-1112", "a@b.c_x@d.e.f+1@g.h", "+12 3", "001.02.3.4.5.6.7.8", "", None,
     "+1 (555) 010-9999 190.1.2.3", "token = 9c8b45435718dcc700c184a7e303cdc6", "1" * 40, "+1(555)0109999+1(555)0109998 x" * 3,
+    "ring +33 1 23 45 67 89 now",
 ]
 
 

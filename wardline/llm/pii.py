@@ -40,8 +40,10 @@ GENEROUS = {
     "phone": r"(\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}",
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
 }
-#: A text without one of these holds no candidate of the kind, and its pattern is not tried.
+#: A text without one of these holds no candidate of the kind, and its generous pattern is not tried.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"[0-9]{3}", "secret": "[A-Za-z0-9+/_-]{20}"}
+#: The same for the strict patterns; their phone numbers need no three digits in a row.
+STRICT_NEEDED = NEEDED | {"phone": r"\+[0-9]"}
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 NAMED = r"(?i)(token|key|secret|passw|auth|credential)\w*\W{0,4}$"
 CONTEXT = 24
@@ -86,9 +88,9 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     points, the features, and ``confirmed``.
     """
     text = F.col("_text")
-    sources = [(True, k, p) for k, p in STRICT.items()] + [(False, k, p) for k, p in GENEROUS.items()]
-    listed = F.array(*[F.struct(F.lit(s).alias("strict"), F.lit(k).alias("kind"), _matches(text, p, NEEDED[k]).alias("spans"))
-                       for s, k, p in sources])
+    sources = [(True, k, p, STRICT_NEEDED[k]) for k, p in STRICT.items()] + [(False, k, p, NEEDED[k]) for k, p in GENEROUS.items()]
+    listed = F.array(*[F.struct(F.lit(s).alias("strict"), F.lit(k).alias("kind"), _matches(text, p, needed).alias("spans"))
+                       for s, k, p, needed in sources])
     rows = (docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
             .where(text.rlike("[0-9@]|[A-Za-z0-9+/_-]{20}"))
             .select(id_column, F.xxhash64("_text").alias("version"), F.explode(listed).alias("s"))
