@@ -80,10 +80,10 @@ def test_quality_on_held_out_texts():
 
 def test_packing_is_gapless_and_matches_the_tokenizer(spark, sf001):
     docs = scan_table(spark, sf001, "documents").select("doc_id", "text").limit(150).union(
-        spark.createDataFrame([(-1, None), (-2, ""), (-3, "  a \n b  <|endoftext|>'s"), (-4, " x" * 3000)], "doc_id long, text string")).collect()
+        spark.createDataFrame([(-1, None), (-2, ""), (-3, "  a \n b  <|endoftext|>'s"), (-4, " x" * 3000),
+                               (-5, "<|endoftext|><|endoftext|> a<|endoftext|>b  <|endoftext|")], "doc_id long, text string")).collect()
     rows = packing.pack(spark.createDataFrame(docs), packing.tokenizer_file()).collect()
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pieces, bins = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == sum(map(len, pieces.get(r.doc_id, []))) and (r.piece == 0 or r.length == 1024)

@@ -57,7 +57,7 @@ PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 def _encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` file; ids are also merge ranks.
 
-    Special tokens are left out: their strings in a text are ordinary text.
+    Added tokens are left out: texts are split on them before.
     """
     with open(path, encoding="utf-8") as file:
         stated = json.load(file)
@@ -69,6 +69,22 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _added(path: str) -> tuple[re.Pattern, dict[str, bytes]]:
+    """What splits a text on the added tokens of a ``tokenizers`` file, and their packed ids.
+
+    White space that a token takes in on a side goes with it.
+    """
+    with open(path, encoding="utf-8") as file:
+        tokens = sorted(json.load(file)["added_tokens"], key=lambda t: -len(t["content"]))
+    patterns = []
+    for t in tokens:
+        own = re.escape(t["content"])
+        own = rf"(?<!\w){own}(?!\w)" if t["single_word"] else own
+        patterns.append((r"\s*" if t["lstrip"] else "") + f"({own})" + (r"\s*" if t["rstrip"] else ""))
+    return re.compile("|".join(patterns) or r"(?!)"), {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in tokens}
+
+
 class KnownIds(dict):
     """Packed ids of every word met after a space so far."""
 
@@ -89,6 +105,16 @@ def _known(path: str) -> KnownIds:
 
 def token_bytes(text: str, path: str) -> bytes:
     """Ids of a whole text as little-endian unsigned 32-bit numbers."""
+    pattern, ids = _added(path)
+    parts, at = [], 0
+    for found in pattern.finditer(text):
+        parts += [_plain_bytes(text[at:found.start()], path), ids[found[found.lastindex]]]
+        at = found.end()
+    return b"".join([*parts, _plain_bytes(text[at:], path)])
+
+
+def _plain_bytes(text: str, path: str) -> bytes:
+    """Packed ids of a text without added tokens."""
     spaced = _known(path)
     if len(spaced) > CACHED_WORDS:
         spaced.clear()
