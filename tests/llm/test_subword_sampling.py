@@ -1,10 +1,13 @@
+import hashlib
 import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wardline.llm import subword_sampling as sampling
 from wardline.llm.subwords import load_vocabulary, vocabulary_file
+from wardline.sources.tables import scan_table
 
 TEXTS = ["the tokenizers", "", "a", "  two  spaces\n\ttabs ", "▁ marks ▁▁ and é😀漢字", "x" * 40, "word " * 50, "\x85\x1c end"]
 
@@ -45,3 +48,19 @@ def test_rows(spark):
     rows = sampling.sample_segmentations(docs, vocabulary_file()).collect()
     assert sorted((r.doc_id, r["sample"]) for r in rows) == [(1, 0), (2, 0), (2, 0), (2, 1), (2, 1)]
     assert all(np.isfinite(r.log_probability) for r in rows)
+
+
+def test_decoded_column(spark):
+    path = vocabulary_file()
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    rows = sampling.sample_segmentations(docs, path).withColumn("back", sampling.decoded(F.col("ids"), path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and all(r.back == TEXTS[r.doc_id] for r in rows)
+    odd = spark.createDataFrame([(None,), ([],)], "ids array<int>").select(sampling.decoded(F.col("ids"), path)).collect()
+    assert [r[0] for r in odd] == [None, ""]
+
+
+def test_every_sample_decodes_to_its_document(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in scan_table(spark, sf001, "documents").select("doc_id", "text").collect()}
+    rows = sampling.run_sampled_segmentations(spark, sf001).select("doc_id", "text_sha256").collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    assert all(r.text_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.subwords import WORDS, Vocabulary, build_lattice, load_vocabulary, vocabulary_file
@@ -188,18 +188,40 @@ def sample_segmentations(docs: DataFrame, vocabulary_path: str, samples: int = S
 
 
 def decode(ids: list[int], vocabulary_path: str) -> str:
-    """The exact text that a list of ids encodes."""
-    pieces, first_byte = _spellings(vocabulary_path)
-    raw = b"".join(pieces[i] if not first_byte <= i < first_byte + 256 else bytes([i - first_byte]) for i in ids)
-    return raw[1:].decode("utf-8", "surrogatepass")
+    """The exact text that a list of ids encodes.
+
+    Control pieces stand for no text.  Bytes that are not UTF-8, which only ids
+    from elsewhere can spell, become replacement characters.
+    """
+    raw = b"".join(map(_spellings(vocabulary_path).__getitem__, ids)).removeprefix(b" ")
+    try:
+        return raw.decode("utf-8", "surrogatepass")
+    except UnicodeDecodeError:
+        return raw.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
-def _spellings(path: str) -> tuple[list[bytes], int]:
+def _spellings(path: str) -> list[bytes]:
+    """The bytes that each id stands for."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return [model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())], load_vocabulary(path).first_byte
+    first_byte = load_vocabulary(path).first_byte
+    return [bytes([i - first_byte]) if first_byte <= i < first_byte + 256 else b"" if model.is_control(i)
+            else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
+
+
+def decoded(ids: Column, vocabulary_path: str) -> Column:
+    """Text column of the texts that a column of id arrays encodes; null stays null."""
+
+    @F.pandas_udf("string")
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([None if row is None else decode(row.tolist(), vocabulary_path) for row in batch], dtype=object)
+
+    return texts(ids)
 
 
 def run_sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return sample_segmentations(scan_table(spark, root, "documents"), vocabulary_file())
+    """Two sampled segmentations of every document, each with the digest of the text that its ids decode to."""
+    path = vocabulary_file()
+    samples = sample_segmentations(scan_table(spark, root, "documents"), path)
+    return samples.withColumn("text_sha256", F.sha2(decoded(F.col("ids"), path), 256))
