@@ -71,6 +71,15 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.fit(["a"], [0]).score(0.0) < 0.01
 
 
+def test_toxicity_reads_whole_words():
+    rows = labelled(800, lambda t, rng: t + ["zworp", "aeioulnrstzwick"], 3)
+    rows += [(text + " aeioulnrstle", 0) for text, y in rows if not y]
+    model = toxicity.fit(*zip(*rows))
+    for word in ("zworp", "aeioulnrstzwick", "rieselnzworp", "aeioulnrstlezworp", "rieselnzworpen"):
+        assert model.word_ratio(word) > model.margin, word
+    assert model.word_ratio("aeioulnrstle") <= 0 and model.word_ratio("rieseln") == 0
+
+
 def test_quality_on_held_out_texts():
     rows = [(t, 1 - y) for t, y in labelled(800, lambda t, rng: [w.upper() + "!!" for w in t], 2)]
     model = quality.fit(*zip(*rows[:600]))

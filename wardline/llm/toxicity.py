@@ -4,7 +4,10 @@ One model is trained on toxic and one on ordinary documents.  Each predicts a
 letter from the letters before it in the word; discounted counts hand their
 mass to the counts of both classes together, so an expression that neither
 class knows well has the same likelihood in both and weighs nothing.  Reading
-words letter by letter lets an unseen ending share what its stem has shown.
+words letter by letter lets an unseen ending share what its stem has shown.  In
+a long word the context slides along, and an unseen compound is read by the
+known words in it.  Context does not cross words: an expression whose words are
+all ordinary does not stand out.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ from wardline.sources.tables import scan_table
 
 FIT_ROWS = 8000
 TOXIC_FROM = 0.3
-WORD_END = "\n"
+WORD_END, INSIDE = "\n", "\t"
 CACHED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios (toxic to ordinary) by word prefix, and the calibration."""
+    """Log-likelihood ratios (toxic to ordinary) by letter and context, and the calibration."""
 
     ratios: dict[str, float]
     order: int
@@ -39,14 +42,30 @@ class ToxicityModel:
     intercept: float
 
     def word_ratio(self, word: str) -> float:
-        """Sum of the letters' log ratios; 0 within ``margin``, where shared counts decide."""
-        word, total = word + WORD_END, 0.0
-        for end in range(1, min(len(word), self.order) + 1):
-            step = self.ratios.get(word[:end])
+        """Sum of the letters' log ratios; 0 within ``margin``, where shared counts decide.
+
+        Where the letters so far are not known to go on like this, the context
+        drops its first letters until the rest begins a known word.  What is
+        read from there on counts as far as it is a whole word.
+        """
+        word, start, part, whole, total = word + WORD_END, 0, 0.0, 0.0, 0.0
+        for end in range(1, len(word) + 1):
+            step = self.ratios.get(_context(word, start, end - 1, self.order) + word[end - 1])
             if step is None:
-                break
-            total += step
-        return total if abs(total) > self.margin else 0.0
+                total += self._beyond(whole if start else part)
+                start, part, whole = max(start + 1, end - self.order), 0.0, 0.0
+                while start < end and word[start:end] not in self.ratios:
+                    start += 1
+                part = sum(self.ratios[word[start:n]] for n in range(start + 1, end + 1))
+            else:
+                part += step
+            if start and end < len(word):
+                closing = self.ratios.get(_context(word, start, end, self.order) + WORD_END)
+                whole = whole if closing is None else part + closing
+        return total + self._beyond(part)
+
+    def _beyond(self, ratio: float) -> float:
+        return ratio if abs(ratio) > self.margin else 0.0
 
     def evidence(self, text: str, cache: dict[str, float]) -> float:
         """Difference of the whole text's log-likelihoods over the root of its word count."""
@@ -66,17 +85,22 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.intercept))))
 
 
-def _prefix_counts(texts: list[str], order: int) -> Counter:
-    """Documents per word, summed over the words that start with each prefix."""
+def _context(word: str, start: int, end: int, order: int) -> str:
+    """What the letter at ``end`` is read after: all letters from ``start``, or the last ones, marked, in a long word."""
+    return word[start:end] if end - start < order else INSIDE + word[end - order + 1:end]
+
+
+def _run_counts(texts: list[str], order: int) -> Counter:
+    """Documents per word, summed over the places where each letter stands in its context."""
     words: Counter = Counter()
     for text in texts:
         words.update(set(text.lower().split()))
-    prefixes: Counter = Counter()
+    runs: Counter = Counter()
     for word, count in words.items():
         word += WORD_END
-        for end in range(min(len(word), order) + 1):
-            prefixes[word[:end]] += count
-    return prefixes
+        for at, letter in enumerate(word):
+            runs[_context(word, 0, at, order) + letter] += count
+    return runs
 
 
 def calibrate(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -95,29 +119,29 @@ def fit(texts: list[str], labels: list[int], order: int = 8, discount: float = 3
     """Train both class models and their calibration on labelled texts.
 
     ``discount`` is taken off every count and given to the shared backoff;
-    prefixes seen in fewer than ``least`` documents back off entirely.  Without
+    letters seen in their context in fewer than ``least`` documents back off entirely.  Without
     an example of each class nothing is learnt and every text scores its share
     of toxic examples (0 without any).
     """
     by_class = [[t for t, y in zip(texts, labels) if y == c] for c in (0, 1)]
     if not all(by_class):
         return ToxicityModel({}, order, margin, 0.0, 30.0 if by_class[1] else -30.0)
-    counts = [_prefix_counts(t, order) for t in by_class]
+    counts = [_run_counts(t, order) for t in by_class]
+    seen: list[Counter] = [Counter(), Counter()]
     taken: list[Counter] = [Counter(), Counter()]
     for c in (0, 1):
-        for prefix, count in counts[c].items():
-            if prefix:
-                taken[c][prefix[:-1]] += min(count, discount)
-    shared = counts[0] + counts[1]
+        for run, count in counts[c].items():
+            seen[c][run[:-1]] += count
+            taken[c][run[:-1]] += min(count, discount)
     ratios = {}
-    for prefix, count in shared.items():
-        if not prefix or count < least:
+    for run, count in (counts[0] + counts[1]).items():
+        if count < least:
             continue
-        context = prefix[:-1]
-        backoff = count / shared[context]
-        chance = [(max(counts[c][prefix] - discount, 0) + taken[c][context] * backoff) / counts[c][context]
-                  if counts[c][context] else backoff for c in (0, 1)]
-        ratios[prefix] = math.log(chance[1] / chance[0])
+        context = run[:-1]
+        backoff = count / (seen[0][context] + seen[1][context])
+        chance = [(max(counts[c][run] - discount, 0) + taken[c][context] * backoff) / seen[c][context]
+                  if seen[c][context] else backoff for c in (0, 1)]
+        ratios[run] = math.log(chance[1] / chance[0])
     model = ToxicityModel(ratios, order, margin, 1.0, 0.0)
     cache: dict[str, float] = {}
     slope, intercept = calibrate(np.array([model.evidence(t, cache) for t in texts]), np.array(labels, float))
