@@ -23,3 +23,15 @@ def test_likeness(spark):
     assert close > 0.9 and close > moved > apart
     assert apart == 0 and short == 0
     assert repeats < 0.7
+
+
+def test_likeness_without_single_spaces(spark):
+    """One changed place in texts made up of lines, tabs, long words, or characters without spaces."""
+    words = [f"w{n}" for n in random.Random(3).sample(range(10_000), 400)]
+    han = "".join(chr(0x4E00 + n) for n in random.Random(4).sample(range(8000), 400))
+    letters = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    pairs = [(mark.join(words), mark.join(words[:200] + ["new"] + words[201:])) for mark in ("\n", "\t", "\u3000")]
+    pairs += [(t, t[:200] + "é" + t[201:]) for t in (han, letters)]
+    pairs += [(" ".join(han[i:i + 20] for i in range(0, 400, 20)), " ".join((han[:200] + "é" + han[201:])[i:i + 20] for i in range(0, 400, 20)))]
+    assert min(compare(spark, pairs)) > 0.8
+    assert max(compare(spark, [(han, han[::-1]), ("\n".join(words), "\n".join(w + "x" for w in words))])) < 0.2

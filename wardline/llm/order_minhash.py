@@ -19,6 +19,10 @@ PARTS_BITS = 6
 CHOSEN = 2
 POSITION_BITS = 24
 POSITIONS = (1 << POSITION_BITS) - 1
+LONG = 32
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BLANKS = r"[\s\p{Z}\x{85}]+"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,15 +62,24 @@ def _signature(words: Column, hashes: Column) -> Column:
         F.sequence(F.lit(0).cast("long"), F.lit((1 << PARTS_BITS) - 1).cast("long")), lambda n: component(chosen, n)))
 
 
+def _words(text: Column) -> Column:
+    """What white space separates; words over ``LONG`` characters or in unspaced scripts fall into characters."""
+    words = F.split(text, BLANKS)
+    spelt = F.flatten(F.transform(words, lambda w: F.when(
+        (F.length(w) > LONG) | w.rlike(UNSPACED), F.split(w, "")).otherwise(F.array(w))))
+    return F.when(text.rlike(rf"{UNSPACED}|[^\s\p{{Z}}\x{{85}}]{{{LONG + 1}}}"), spelt).otherwise(words)
+
+
 def fingerprint(text: Column) -> Column:
     """Signature of a whole text: one number for each part of the hash range, 0 where it is empty.
 
-    Words are what single spaces separate.  Equal texts have equal signatures;
-    null counts as empty, and an empty text has one k-mer of its own.  Words
-    after the first 16 million share position numbers, which only affects ties
-    in order.
+    Words are what white space of any kind and length separates; very long ones
+    and those of scripts without spaces are read character by character.  Equal
+    texts have equal signatures; null counts as empty, and an empty text has one
+    k-mer of its own.  Words after the first 16 million share position numbers,
+    which only affects ties in order.
     """
-    words = F.split(F.coalesce(text.cast("string"), F.lit("")), " ")
+    words = _words(F.coalesce(text.cast("string"), F.lit("")))
     return _let(words, lambda w: _let(
         F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - WORDS, F.lit(0))),
                                  lambda i: _with_position(_kmer(w, i), i))),
