@@ -75,6 +75,15 @@ def test_boosted_trees_find_named_keys_and_joined_phones(spark, sf001):
     assert sum("secret" in s for s in spans) >= 10
 
 
+def test_phones_without_plus_are_proposed_and_redacted(spark):
+    numbers = ["06 12 34 56 78", "030 1234567", "612 345 678", "020 7946 0958", "(030) 123-4567"]
+    rows = [(i, f"ring {n} now") for i, n in enumerate(numbers)] + [(i, f"ring +1 (555) 010-{i} now") for i in range(1000, 1060)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    proposed = {(r.doc_id, r.start, r.end) for r in pii.candidates(docs).where("name = 'phone' and not strict").collect()}
+    assert {(i, 5, 5 + len(n)) for i, n in enumerate(numbers)} <= proposed
+    assert {r.text for r in pii.redact(docs).collect()} == {"ring [PHONE] now"}
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "to a@b.example, bye", "x"), (2, None, "y"), (3, "clean", "z"), (3, "clean", "z")],
                                  "doc_id long, text string, spans string")

@@ -32,17 +32,26 @@ STRICT = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Generous patterns; the trees decide on what they find.
-GENEROUS = {
-    "email": r"[\p{L}0-9._%+-]++@[\p{L}0-9-]+(\.[\p{L}0-9-]+)*",
-    "ip": r"[0-9]{1,3}(\.[0-9]{1,3}){3}",
-    "card": r"[0-9]{4}([\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{1,4}",
-    "phone": r"(\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}",
-    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
-}
-#: A text without one of these holds no candidate of the kind, and its generous pattern is not tried.
-NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"[0-9]{3}", "secret": "[A-Za-z0-9+/_-]{20}"}
-#: The same for the strict patterns; their phone numbers need no three digits in a row.
+#: Between two digits of a phone number: one separator at most, and brackets.
+_GAP = r"\)?[\x20\xA0\x{202F}./-]?\(?"
+#: Where a run of digits may start: not inside a number, and not at or inside an IP address.
+_RUN = r"(?<![0-9])(?<![0-9]\.)(?![0-9]{1,3}(\.[0-9]{1,3}){3}(?!\.?[0-9]))(\+|\b|(?=\())\(?[0-9]"
+#: Where it ends: not inside a number or a key; an extension may follow.
+_END = r"(?![0-9]|(?!x|ext)[A-Za-z]+[0-9])"
+#: Generous patterns; the trees decide on what they find.  Phone numbers are runs of 7 to 11
+#: or 12 to 15 digits, so that one followed by another number is proposed by itself too.
+GENEROUS = [
+    ("email", r"[\p{L}0-9._%+-]++@[\p{L}0-9-]+(\.[\p{L}0-9-]+)*"),
+    ("ip", r"[0-9]{1,3}(\.[0-9]{1,3}){3}"),
+    ("card", r"[0-9]{4}([\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{1,4}"),
+    ("phone", r"(\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}"),
+    ("phone", rf"{_RUN}({_GAP}[0-9]){{6,10}}{_END}"),
+    ("phone", rf"{_RUN}({_GAP}[0-9]){{11,14}}{_END}"),
+    ("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"),
+]
+#: A text without one of these holds no candidate of the kind, and its patterns are not tried.
+NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"[0-9][^0-9]{0,3}[0-9]", "secret": "[A-Za-z0-9+/_-]{20}"}
+#: The same for the strict patterns, whose phone numbers may have longer gaps.
 STRICT_NEEDED = NEEDED | {"phone": r"\+[0-9]"}
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 NAMED = r"(?i)(token|key|secret|passw|auth|credential)\w*\W{0,4}$"
@@ -88,19 +97,20 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     points, the features, and ``confirmed``.
     """
     text = F.col("_text")
-    sources = [(True, k, p, STRICT_NEEDED[k]) for k, p in STRICT.items()] + [(False, k, p, NEEDED[k]) for k, p in GENEROUS.items()]
-    listed = F.array(*[F.struct(F.lit(s).alias("strict"), F.lit(k).alias("kind"), _matches(text, p, needed).alias("spans"))
-                       for s, k, p, needed in sources])
+    sources = [(True, k, p, STRICT_NEEDED[k]) for k, p in STRICT.items()] + [(False, k, p, NEEDED[k]) for k, p in GENEROUS]
+    listed = F.array(*[F.struct(F.lit(s).alias("strict"), F.lit(k).alias("kind"), F.lit(i).alias("source"),
+                                _matches(text, p, needed).alias("spans")) for i, (s, k, p, needed) in enumerate(sources)])
     rows = (docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
             .where(text.rlike("[0-9@]|[A-Za-z0-9+/_-]{20}"))
             .select(id_column, F.xxhash64("_text").alias("version"), F.explode(listed).alias("s"))
-            .select(id_column, "version", "s.strict", "s.kind", F.posexplode("s.spans").alias("n", "m"))
-            .select(id_column, "version", "strict", "kind", "n", "m.found", "m.gaps.gap", "m.gaps.before", "m.after")
-            .dropDuplicates([id_column, "version", "strict", "kind", "n"]))
-    so_far = Window.partitionBy(id_column, "version", "strict", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+            .select(id_column, "version", "s.strict", "s.kind", "s.source", F.posexplode("s.spans").alias("n", "m"))
+            .select(id_column, "version", "strict", "kind", "source", "n", "m.found", "m.gaps.gap", "m.gaps.before", "m.after")
+            .dropDuplicates([id_column, "version", "source", "n"]))
+    so_far = Window.partitionBy(id_column, "version", "source").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     size, found = F.length("found"), F.col("found")
     digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
-    marks = F.length(F.regexp_replace(found, "[0-9A-Za-z]", ""))
+    shown = F.when(F.col("kind") == "phone", F.regexp_replace(found, r"^\+", "")).otherwise(found)  # a plus is the check
+    marks = F.length(F.regexp_replace(shown, "[0-9A-Za-z]", ""))
     edge = lambda c: (F.when(F.length(c) == 0, 0).when(c.rlike(r"\s"), 1).when(c.rlike(r"[0-9]"), 2)
                       .when(c.rlike(r"\p{L}"), 3).when(c.rlike("[\"'=:]"), 4).otherwise(5))
     return (rows.withColumn("end", F.sum(F.col("gap") + size).over(so_far))
@@ -109,8 +119,8 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                     _confirmed(F.col("kind"), found, F.col("before")).alias("confirmed"),
                     F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("kind"),
                     F.least(digits, F.lit(20)).alias("digits"), F.least(marks, F.lit(6)).alias("marks"),
-                    F.least(size - digits - marks, F.lit(6)).alias("letters"),
-                    found.rlike(r"^[+(]").cast("int").alias("opens"),
+                    F.least(F.length(shown) - digits - marks, F.lit(6)).alias("letters"),
+                    shown.rlike(r"^[+(]").cast("int").alias("opens"),
                     edge(F.right(F.col("before"), F.lit(1))).alias("before"), edge(F.col("after")).alias("after"),
                     (found.rlike("[0-9]") & found.rlike("[a-z]|[A-Z]") & (digits * 8 > size)).cast("int").alias("dense")))
 
