@@ -47,6 +47,13 @@ def test_simhash_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    docs = spark.createDataFrame([(None, "one two three four"), (None, "five six seven eight"), (7, "nine ten eleven"), (7, "red green blue"),
+                                  (8, "red green blue"), (None, "red green blue"), (7, "red green blue")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.text) for r in simhash.keep_one(docs).collect())
+    assert got == [(0, "five six seven eight"), (0, "one two three four"), (7, "nine ten eleven"), (7, "red green blue")]
+
+
 def labelled(n, bad, seed):
     rng = random.Random(seed)
     words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 7))) for _ in range(300)]

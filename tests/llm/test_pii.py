@@ -90,6 +90,8 @@ def test_redaction_keeps_the_rest(spark):
     got = sorted(tuple(r) for r in pii.redact(docs).collect() if r.text)
     assert got == [(1, "to [EMAIL], bye", "x"), (3, "clean", "z"), (3, "clean", "z")]
     assert pii.redact(docs.limit(0)).count() == 0
+    unnamed = spark.createDataFrame([(None, "to a@b.example, bye")], "doc_id long, text string")
+    assert pii.redact(unnamed).first().text == "to [EMAIL], bye"
 
 
 def test_column_and_driver_scores_agree(spark):

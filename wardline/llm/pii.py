@@ -230,7 +230,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     spans = find_spans(docs).toDF("_id", "_of", "_found")
     texts = docs.withColumn("_version", F.xxhash64(F.col("text").cast("string")))
-    joined = texts.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("_version") == F.col("_of")), "left")
+    joined = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of")), "left")
     start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
     step = lambda a, s: F.when(s["end"] <= a["end"], a).otherwise(F.struct(
         s["end"].alias("end"), F.when(s["start"] < a["end"], a["parts"]).otherwise(F.concat(a["parts"], F.array(

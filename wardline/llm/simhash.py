@@ -63,6 +63,11 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.select(id_column, fingerprint(F.col(text_column).cast("string")).alias("fingerprint"))
 
 
+def _check_distance(max_distance: int) -> None:
+    if max_distance % 2 or max_distance < 0:
+        raise ValueError("max_distance must be even")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Groups of documents whose fingerprints link at ``max_distance`` or fewer bits.
@@ -74,9 +79,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and never names a component unless no other id is there.
     ``max_distance`` must be even: half of it is the radius each side emits.
     """
-    if max_distance % 2 or max_distance < 0:
-        raise ValueError("max_distance must be even")
+    _check_distance(max_distance)
     marked = stored(fingerprints(docs, id_column, text_column, shingle_words))
+    labels = _components(marked, id_column, max_distance)
+    return marked.join(labels, "fingerprint").select(id_column, "fingerprint", "component_id")
+
+
+def _components(marked: DataFrame, id_column: str, max_distance: int) -> DataFrame:
+    """``component`` (its smallest fingerprint) and ``component_id`` of every distinct ``fingerprint``."""
     distinct = marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
     masks = [sum(1 << b for b in bits) for r in range(max_distance // 2 + 1) for bits in combinations(range(BITS), r)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
@@ -89,19 +99,28 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = linked.join(distinct, "fingerprint")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(names, "component").select("fingerprint", "component_id")
-    labels = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(labels, "fingerprint").select(id_column, "fingerprint", "component_id")
+    named = members.join(names, "component").select("fingerprint", "component", "component_id")
+    return distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("component_id", "first_id").alias("component_id"))
 
 
-def keep_one(docs: DataFrame, **options) -> DataFrame:
-    """The documents of ``docs`` without near copies: of each group the smallest id stays.
+def keep_one(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The documents of ``docs`` without near copies: of each group one row stays.
 
-    All columns are kept as they are; of rows that repeat one id, one stays.
+    It is the one with the smallest id, a null id coming last; rows that share
+    an id but are no near copies all stay.  All columns are kept as they are.
     """
-    kept = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    _check_distance(max_distance)
+    version = F.xxhash64(F.col("text").cast("string"))
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", version.alias("version"))
+    marked = stored(fingerprints(docs.select(row.alias("_row"), "text"), "_row", "text", shingle_words).select("_row.*", "fingerprint"))
+    kept = (marked.join(_components(marked, "doc_id", max_distance), "fingerprint")
+            .groupBy("component").agg(F.min(F.struct("last", "doc_id", "version")).alias("_row"))
+            .select(F.col("_row.doc_id").alias("_id"), F.col("_row.version").alias("_kept")))
+    versions = docs.withColumn("_version", version)
+    return (versions.join(kept, versions["doc_id"].eqNullSafe(kept["_id"]) & (F.col("_version") == F.col("_kept")), "left_semi")
+            .dropDuplicates(["doc_id", "_version"]).drop("_version"))
 
 
 def run_text_components(spark: SparkSession, root: str) -> DataFrame:
