@@ -51,6 +51,28 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert near.near_vectors(df.limit(0)).count() == 0
 
 
+def test_parts_stay_bounded(spark, monkeypatch, tmp_path):
+    """No task gets more rows at once when there are more vectors."""
+    monkeypatch.setattr(near, "LEAST_PARTS", 1)
+    monkeypatch.setattr(near, "PART_ROWS", 50)
+    compare = near._compare
+
+    def watched(threshold):
+        inner = compare(threshold)
+
+        def run(rows):
+            (tmp_path / str(len(rows))).touch()
+            return inner(rows)
+
+        return run
+
+    monkeypatch.setattr(near, "_compare", watched)
+    vectors = np.random.default_rng(6).normal(size=(3000, 8))
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    near.near_vectors(df).count()
+    assert 0 < max(int(f.name) for f in tmp_path.iterdir()) < 250
+
+
 def test_recall_on_embeddings(spark, sf001):
     rows = [(r.vec_id, r.embedding, r.label) for r in scan_table(spark, sf001, "embeddings").collect()]
     want = brute(rows)

@@ -27,7 +27,8 @@ PROBES = 7
 SEED = 11
 BLOCK_ROWS = 2048
 PAIRS_AT_ONCE = 1 << 18
-PARTS_PER_TABLE = 64
+PART_ROWS = 1 << 13
+LEAST_PARTS = 64
 
 #: The 240 shortest vectors of E8: the steps from a lattice point to its neighbours.
 _halves = np.array([[1 - 2 * (n >> b & 1) for b in range(8)] for n in range(256)]) / 2
@@ -135,6 +136,11 @@ def _compare(threshold: float):
     return compare
 
 
+def _parts(rows: int) -> int:
+    """Parts of each table such that one holds about ``PART_ROWS`` of all ``rows`` that meet, however many there are."""
+    return max(LEAST_PARTS, -(-rows // (TABLES * PART_ROWS)))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """Links between vectors of equal, non-null label at cosine ``threshold`` or more.
 
@@ -161,12 +167,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
                     .withColumn("at", F.xxhash64("label", F.size("embedding"), "cell")).drop("slot"))
     sizes = placed.groupBy("at").agg(F.count("*").alias("n"), F.max("home").alias("lived_in")).where("lived_in and n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    met = (placed.join(sizes.select("at", blocks.alias("blocks")), "at")
+    sizes = stored(sizes.select("at", "n", blocks.alias("blocks")))
+    parts = _parts(sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0)
+    met = (placed.join(sizes.drop("n"), "at")
            .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .withColumn("split", F.col("other") != F.col("block"))
            .withColumn("meeting", F.xxhash64("at", F.least("block", "other"), F.greatest("block", "other")))
-           .withColumn("part", F.pmod("meeting", F.lit(PARTS_PER_TABLE))))
+           .withColumn("part", F.pmod("meeting", F.lit(parts))))
     found = stored(met.groupBy("table", "part").applyInPandas(_compare(threshold), "rep long, links long, lowest long"))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("rep").alias("src"), F.col("lowest").alias("dst")))
