@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ def column_of(batches: Iterator[pd.Series], score) -> Iterator[pd.Series]:
         yield pd.Series([score(t or "") for t in texts], dtype="float64")
 
 
+def text_slices(texts: pa.Array, most: int = 1 << 23) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive rows of a text column with their UTF-8 bytes and the rows' bounds in them.
+
+    A slice holds at most ``most`` bytes, or one longer text.
+    """
+    whole = texts.cast(pa.binary()).cast(pa.large_binary())
+    _, bounds, data = whole.buffers()
+    if not len(whole):
+        return
+    bounds = np.frombuffer(bounds, np.int64)[whole.offset:whole.offset + len(whole) + 1]
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    start = 0
+    while start < len(whole):
+        end = max(int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1, start + 1)
+        yield slice(start, end), data[bounds[start]:bounds[end]], bounds[start:end + 1] - bounds[start]
+        start = end
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of the undirected ``edges(src, dst)``.
 
