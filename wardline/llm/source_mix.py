@@ -23,6 +23,7 @@ from wardline.sources.tables import scan_table
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS, BUCKET_BITS = 60, 10
 FEW_DOCUMENTS = 16
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most_repeats: int) -> DataFrame:
@@ -47,10 +48,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most_
     return weighed.select("source", "source_size", "documents", F.least(F.col("most").cast("double"), F.col("weight") * F.lit(level)).alias("target"))
 
 
+def per_source(states: DataFrame) -> DataFrame:
+    """``states`` to join documents to: broadcast up to ``BROADCAST_SOURCES`` rows, so that a large source stays spread."""
+    few = states.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+    return F.broadcast(states) if few else states
+
+
 def in_bucket(docs: DataFrame, states: DataFrame) -> DataFrame:
     """Documents in the bucket where their source reaches its target, but for those beyond all it has room for."""
     inside = F.expr("source <=> _source and size <= room and shiftright(hash, shift) = bucket")
-    return docs.join(states.withColumnRenamed("source", "_source"), inside)
+    return docs.join(per_source(states.withColumnRenamed("source", "_source")), inside)
 
 
 def thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
                             struct(taken.room - item.words as room, array_append(taken.hashes, item.hash) as hashes), taken)).hashes""")
     chosen = (groups.groupBy("source", "left").agg(F.sort_array(F.collect_list(F.struct("words", "hash")), asc=False).alias("items"))
               .select(F.col("source").alias("_source"), fitting.alias("chosen")))
-    return states.join(chosen, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    return stored(states.join(chosen, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int], share: float = 1.5, most_repeats: int = 2, seed: int = 42,
@@ -108,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], share: float = 1.5, mos
     place = F.expr("shiftright(hash, shift)")
     once_more = (F.col("size") <= F.col("room")) & ((place < F.col("bucket")) | ((place == F.col("bucket")) & F.expr("array_contains(chosen, hash)")))
     times = F.col("times") + F.when(once_more, 1).otherwise(0)
-    return (sized.join(taken, F.col("source").eqNullSafe(F.col("_source")))
+    return (sized.join(per_source(taken), F.col("source").eqNullSafe(F.col("_source")))
             .select(id_column, "source", "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken")))
 
 
