@@ -70,6 +70,18 @@ def test_documents_match_plain_rules(spark, sf001):
         assert not base or set(base.split(",")) <= set(r.spans.split(","))
 
 
+def test_runs_of_any_length_are_read(spark):
+    many = 300_000
+    domain = "x@" + "a." * 20_000 + "com"
+    want = {"1" * many: "", "a" * many + "@": "", domain: f"email:0:{len(domain)}", "@" + "b" * many: "", "+1" + " " * many + "2": "",
+            "1." * 40_000: ",".join(f"ip:{i}:{i + 7}" for i in range(0, 80_000, 8)), "0" * many + ".1.1.1": f"ip:0:{many + 6}",
+            "-".join("1" * many): "", "(" * many + "1": "", "1 (" * 100_000: ""}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in pii.find_spans(docs).collect()}
+    for i, text in enumerate(want):
+        assert ",".join(f"{s.name}:{s.start}:{s.end}" for s in spans.get(i) or [] if s.strict) == want[text], text[:20]
+
+
 def test_boosted_trees_find_named_keys_and_joined_phones(spark, sf001):
     spans = [r.spans for r in pii.run_personal_data(spark, sf001).collect()]
     assert sum("secret" in s for s in spans) >= 10

@@ -25,11 +25,13 @@ from wardline.llm.common import stored
 from wardline.sources.tables import scan_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Strict patterns; what they find must also pass the check of its kind.
+#: Strict patterns; what they find must also pass the check of its kind.  Repeats never give
+#: back what they took, and a match starts where its first run of characters starts or the last
+#: match ended, so that a run of any length is read once.
 STRICT = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)",
+    "card": r"[0-9]([\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Between two digits of a phone number: one separator at most, and brackets.
@@ -41,7 +43,7 @@ _END = r"(?![0-9]|(?!x|ext)[A-Za-z]+[0-9])"
 #: Generous patterns; the trees decide on what they find.  Phone numbers are runs of 7 to 11
 #: or 12 to 15 digits, so that one followed by another number is proposed by itself too.
 GENEROUS = [
-    ("email", r"[\p{L}0-9._%+-]++@[\p{L}0-9-]+(\.[\p{L}0-9-]+)*"),
+    ("email", r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++@[\p{L}0-9-]++(\.[\p{L}0-9-]++)*+"),
     ("ip", r"[0-9]{1,3}(\.[0-9]{1,3}){3}"),
     ("card", r"[0-9]{4}([\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{1,4}"),
     ("phone", r"(\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}"),
@@ -103,7 +105,8 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     rows = (docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
             .where(text.rlike("[0-9@]|[A-Za-z0-9+/_-]{20}"))
             .select(id_column, F.xxhash64("_text").alias("version"), F.explode(listed).alias("s"))
-            .select(id_column, "version", "s.strict", "s.kind", "s.source", F.posexplode("s.spans").alias("n", "m"))
+            .select(id_column, "version", "s.strict", "s.kind", "s.source", "s.spans")
+            .select(id_column, "version", "strict", "kind", "source", F.posexplode("spans").alias("n", "m"))
             .select(id_column, "version", "strict", "kind", "source", "n", "m.found", "m.gaps.gap", "m.gaps.before", "m.after")
             .dropDuplicates([id_column, "version", "source", "n"]))
     so_far = Window.partitionBy(id_column, "version", "source").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
