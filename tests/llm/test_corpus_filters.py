@@ -1,9 +1,12 @@
 """SimHash groups, toxicity, quality and packing.  All texts are made up for the tests."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from tokenizers import Tokenizer
 
@@ -70,18 +73,57 @@ def accuracy(score, rows, threshold):
     return np.mean([(score(text) >= threshold) == bool(y) for text, y in rows])
 
 
-def test_toxicity_on_held_out_texts():
-    rows = labelled(800, lambda t, rng: t + [f"zworp{rng.choice(['', 'ed', 'ing', 'ish'])}" for _ in range(3)], 1)
-    model = toxicity.fit(*zip(*rows[:600]))
-    assert accuracy(lambda t: model.score(model.evidence(t, {})), rows[600:], toxicity.TOXIC_FROM) > 0.97
-    assert 0 <= model.score(model.evidence("", {})) < toxicity.TOXIC_FROM
-    assert toxicity.fit(["a"], [0]).score(0.0) < 0.01
+def toxicity_scores(spark, model, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    return [r[1] for r in sorted(df.select("i", toxicity.toxicity(spark, model, df.text)).collect())]
 
 
-def test_toxicity_reads_whole_words():
+def test_toxicity_on_held_out_texts(spark):
+    rows = labelled(800, lambda t, rng: t + [f"zworp{rng.choice(['', 'ed', 'ing', 'ish'])}" for _ in range(3)], 1)
+    model = toxicity.fit(spark.createDataFrame(rows[:600], "text string, label int"))
+    scores = dict(zip((t for t, _ in rows[600:]), toxicity_scores(spark, model, [t for t, _ in rows[600:]])))
+    assert accuracy(scores.get, rows[600:], toxicity.TOXIC_FROM) > 0.97
+    assert all(0 <= s < toxicity.TOXIC_FROM for s in toxicity_scores(spark, model, ["", None]))
+    assert toxicity_scores(spark, toxicity.fit(spark.createDataFrame([("a", 0)], "text string, label int")), ["a"])[0] < 0.01
+
+
+def test_toxicity_ratios_match_counts_by_hand(spark):
+    texts = [("ab abc", 1), ("ab", 1), ("ab b", 0), ("abd", 0), ("ab", 0)]
+    runs, order, discount = Counter(), 2, 0.5
+    for text, label in texts:
+        for word in set(text.split()):
+            word += "\n"
+            for at in range(len(word)):
+                runs[(word[:at] if at < order else "\t" + word[at - order + 1:at], word[at], label)] += 1
+    pairs = {(c, x) for c, x, _ in runs}
+
+    def chance(context, letter, label):
+        seen = sum(n for (c, _, y), n in runs.items() if (c, y) == (context, label))
+        taken = sum(min(n, discount) for (c, _, y), n in runs.items() if (c, y) == (context, label))
+        if context:
+            shared = sum((c + x)[1:] == (context + letter)[1:] for c, x in pairs) / sum((c + x)[1:-1] == context[1:] for c, x in pairs)
+        else:
+            shared = sum(n for (c, x, _), n in runs.items() if (c, x) == ("", letter)) / sum(n for (c, _, _), n in runs.items() if c == "")
+        return (max(runs[context, letter, label] - discount, 0) + taken * shared) / seen if seen else shared
+
+    sample = spark.createDataFrame(texts, "text string, label int")
+    got = {r.run: r.ratio for r in toxicity.log_ratios(toxicity.letter_counts(sample, order), discount, 1).collect()}
+    assert got == pytest.approx({c + x: math.log(chance(c, x, 1) / chance(c, x, 0)) for c, x in pairs})
+
+
+def test_toxic_rows_go_and_others_stay_as_they_are(spark, sf001):
+    texts = [r.text for r in scan_table(spark, sf001, "documents").select("text").limit(20).collect()]
+    docs = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (None, "", 0.1)] + [(i, t, 0.0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, score double")
+    kept = toxicity.drop_toxic(spark, docs, sf001)
+    assert kept.columns == docs.columns and kept.where("text is null or text = ''").count() == 3
+    assert toxicity.drop_toxic(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_toxicity_reads_whole_words(spark):
     rows = labelled(800, lambda t, rng: t + ["zworp", "aeioulnrstzwick"], 3)
     rows += [(text + " aeioulnrstle", 0) for text, y in rows if not y]
-    model = toxicity.fit(*zip(*rows))
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
     for word in ("zworp", "aeioulnrstzwick", "rieselnzworp", "aeioulnrstlezworp", "rieselnzworpen"):
         assert model.word_ratio(word) > model.margin, word
     assert model.word_ratio("aeioulnrstle") <= 0 and model.word_ratio("rieseln") == 0

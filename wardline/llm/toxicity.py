@@ -1,28 +1,31 @@
 """Toxicity by class-conditional Kneser-Ney models over the letters of a word.
 
 One model is trained on toxic and one on ordinary documents.  Each predicts a
-letter from the letters before it in the word; discounted counts hand their
-mass to the counts of both classes together, so an expression that neither
-class knows well has the same likelihood in both and weighs nothing.  Reading
-words letter by letter lets an unseen ending share what its stem has shown.  In
-a long word the context slides along, and an unseen compound is read by the
-known words in it.  Context does not cross words: an expression whose words are
-all ordinary does not stand out.
+letter from the letters before it in the word, with discounted counts.  What
+the discount takes goes to the next shorter context, where both models share
+the number of different letters that a sequence follows; so an expression that
+neither class knows well has nearly the same likelihood in both and weighs
+little.  Reading words letter by letter lets an unseen ending share what its
+stem has shown.  In a long word the context slides along, and an unseen
+compound is read by the known words in it.  Context does not cross words: an
+expression whose words are all ordinary does not stand out.
+
+Letters are counted on the executors; only the log ratios of sequences that
+enough documents hold come to the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.common import column_of, held_out, labelled_sample
+from wardline.llm.common import column_of, held_out, labelled_sample, stored
 from wardline.sources.tables import scan_table
 
 FIT_ROWS = 8000
@@ -33,7 +36,7 @@ CACHED_WORDS = 400_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios (toxic to ordinary) by letter and context, and the calibration."""
+    """Log-likelihood ratios (toxic to ordinary) of letters after their context, and the calibration."""
 
     ratios: dict[str, float]
     order: int
@@ -80,9 +83,9 @@ class ToxicityModel:
             total += ratio
         return total / math.sqrt(len(words) or 1)
 
-    def score(self, evidence: float) -> float:
+    def score(self, evidence: Column) -> Column:
         """Calibrated chance (0 to 1) that a text with this evidence is toxic."""
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.intercept))))
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), self.slope * evidence + self.intercept))))
 
 
 def _context(word: str, start: int, end: int, order: int) -> str:
@@ -90,17 +93,36 @@ def _context(word: str, start: int, end: int, order: int) -> str:
     return word[start:end] if end - start < order else INSIDE + word[end - order + 1:end]
 
 
-def _run_counts(texts: list[str], order: int) -> Counter:
-    """Documents per word, summed over the places where each letter stands in its context."""
-    words: Counter = Counter()
-    for text in texts:
-        words.update(set(text.lower().split()))
-    runs: Counter = Counter()
-    for word, count in words.items():
-        word += WORD_END
-        for at, letter in enumerate(word):
-            runs[_context(word, 0, at, order) + letter] += count
-    return runs
+def letter_counts(sample: DataFrame, order: int) -> DataFrame:
+    """Documents of each class (``n0``, ``n1``) per letter sequence: a letter after its context, both in ``run``."""
+    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\s+"))).alias("word")
+    words = sample.select("label", word).where("word <> ''").groupBy(F.concat("word", F.lit(WORD_END)).alias("word")).agg(
+        F.count(F.when(F.col("label") == 0, 1)).alias("n0"), F.count(F.when(F.col("label") == 1, 1)).alias("n1"))
+    runs = F.expr(f"""explode(transform(sequence(1, length(word)), i ->
+        if(i <= {order}, substr(word, 1, i), concat('{INSIDE}', substr(word, i - {order} + 1, {order}))))) as run""")
+    return words.select(runs, "n0", "n1").groupBy("run").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+
+
+def log_ratios(runs: DataFrame, discount: float, least: int) -> DataFrame:
+    """``run`` and its ``ratio``, the log of its chance in toxic over that in ordinary documents.
+
+    Runs in fewer than ``least`` documents are left out.
+    """
+    size = F.length("run")
+    runs = stored(runs.select("run", "n0", "n1", F.substring("run", F.lit(1), size - 1).alias("context"),
+                              F.substring("run", F.lit(2), size - 1).alias("short"), F.substring("run", F.lit(2), size - 2).alias("short_context")))
+    contexts = runs.groupBy("context").agg(*[F.sum(c).alias(f"seen{c[1]}") for c in ("n0", "n1")],
+                                           *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"taken{c[1]}") for c in ("n0", "n1")])
+    endings = runs.groupBy("short").agg(F.count("*").alias("endings"))
+    kinds = runs.groupBy("short_context").agg(F.count("*").alias("kinds"))
+    known = runs.where(F.col("n0") + F.col("n1") >= least).join(contexts, "context").join(endings, "short").join(kinds, "short_context")
+    shared = F.when(F.col("context") == "", (F.col("n0") + F.col("n1")) / (F.col("seen0") + F.col("seen1"))).otherwise(F.col("endings") / F.col("kinds"))
+
+    def chance(c: int) -> Column:
+        own = F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)) + F.col(f"taken{c}") * shared
+        return F.when(F.col(f"seen{c}") > 0, own / F.nullif(f"seen{c}", F.lit(0))).otherwise(shared)
+
+    return known.select("run", F.log(chance(1) / chance(0)).alias("ratio"))
 
 
 def calibrate(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -114,56 +136,45 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> tupl
     return float(beta[0]), float(beta[1])
 
 
-def fit(texts: list[str], labels: list[int], order: int = 8, discount: float = 3.0,
-        margin: float = 3.0, least: int = 4) -> ToxicityModel:
-    """Train both class models and their calibration on labelled texts.
+def evidence_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """Evidence column for whole texts; null counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known, cache = shared.value, {}
+        yield from column_of(batches, lambda t: known.evidence(t, cache))
+
+    return read(text.cast("string"))
+
+
+def fit(sample: DataFrame, order: int = 8, discount: float = 3.0, margin: float = 4.0, least: int = 4) -> ToxicityModel:
+    """Train both class models and their calibration on ``sample(text, label)``.
 
     ``discount`` is taken off every count and given to the shared backoff;
-    letters seen in their context in fewer than ``least`` documents back off entirely.  Without
-    an example of each class nothing is learnt and every text scores its share
-    of toxic examples (0 without any).
+    letters seen in their context in fewer than ``least`` documents back off
+    entirely.  Without an example of each class nothing is learnt: every text
+    scores nearly 1 if all examples are toxic, else nearly 0.
     """
-    by_class = [[t for t, y in zip(texts, labels) if y == c] for c in (0, 1)]
-    if not all(by_class):
-        return ToxicityModel({}, order, margin, 0.0, 30.0 if by_class[1] else -30.0)
-    counts = [_run_counts(t, order) for t in by_class]
-    seen: list[Counter] = [Counter(), Counter()]
-    taken: list[Counter] = [Counter(), Counter()]
-    for c in (0, 1):
-        for run, count in counts[c].items():
-            seen[c][run[:-1]] += count
-            taken[c][run[:-1]] += min(count, discount)
-    ratios = {}
-    for run, count in (counts[0] + counts[1]).items():
-        if count < least:
-            continue
-        context = run[:-1]
-        backoff = count / (seen[0][context] + seen[1][context])
-        chance = [(max(counts[c][run] - discount, 0) + taken[c][context] * backoff) / seen[c][context]
-                  if seen[c][context] else backoff for c in (0, 1)]
-        ratios[run] = math.log(chance[1] / chance[0])
-    model = ToxicityModel(ratios, order, margin, 1.0, 0.0)
-    cache: dict[str, float] = {}
-    slope, intercept = calibrate(np.array([model.evidence(t, cache) for t in texts]), np.array(labels, float))
-    return ToxicityModel(ratios, order, margin, slope, intercept)
+    sample = stored(sample)
+    classes = {r[0] for r in sample.select("label").distinct().collect()}
+    if classes != {0, 1}:
+        return ToxicityModel({}, order, margin, 0.0, 30.0 if classes == {1} else -30.0)
+    known = log_ratios(letter_counts(sample, order), discount, least).toPandas()
+    model = ToxicityModel(dict(zip(known.run.tolist(), known.ratio.tolist())), order, margin, 1.0, 0.0)
+    found = sample.select(evidence_of(sample.sparkSession, model, F.col("text")).alias("evidence"), "label").toPandas()
+    slope, intercept = calibrate(found.evidence.to_numpy(), found.label.to_numpy(float))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Score column (0 to 1) for whole texts; null counts as empty."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, cache = shared.value, {}
-        yield from column_of(batches, lambda t: known.score(known.evidence(t, cache)))
-
-    return scored(text.cast("string"))
+    return model.score(evidence_of(spark, model, text))
 
 
 def fit_documents(spark: SparkSession, root: str, rows: int = FIT_ROWS) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents outside the held-out quarter."""
-    sample = labelled_sample(spark, root, "toxic", 4, 2, rows).toPandas()
-    return fit(sample.text.tolist(), sample.label.tolist())
+    return fit(labelled_sample(spark, root, "toxic", 4, 2, rows))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
