@@ -3,8 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from wardline.operators.rules import match_rules
 from wardline.plans import extract as X
-from oracle import assert_same
+from wardline.sources.tables import scan_table
+from oracle import assert_same, duck
 
 CASES = [
     ("medication_method_links", X.run_medication_method_links, X.MEDICATION_METHOD_LINKS_SQL),
@@ -78,7 +80,7 @@ def test_submission_summary_totals(spark, sf001):
     from wardline.sources.tables import Warehouse
     wh = Warehouse(spark, sf001)
     activity = X.extract_activity(spark, wh.patient_activity)
-    ext = X.attendance_extract(activity, wh.sites, wh.activity_types)
+    ext = X.attendance_extract(activity, wh.sites, wh.activity_types, wh.care_activity_rules)
     summary = X.extract_submission_summary(ext)
     totals = summary.agg(F.sum("attendances"), F.sum("initial_contacts")).collect()[0]
     assert totals[0] == ext.count()
@@ -100,7 +102,7 @@ def test_amendments_name_what_changed(spark):
 
 def test_nothing_to_amend_after_the_last_load(spark, sf001):
     assert X.run_extract_amendments(spark, sf001, dt.datetime(2100, 1, 1)).isEmpty()
-    assert not X.run_extract_amendments(spark, sf001).isEmpty()
+    assert not X.run_extract_amendments(spark, sf001, dt.datetime(2025, 1, 1)).isEmpty()
 
 
 def test_excluded_outcomes_rule_out_device_procedures(spark, sf001):
@@ -110,3 +112,43 @@ def test_excluded_outcomes_rule_out_device_procedures(spark, sf001):
     every = X.procedure_only_methods(activity, sites, types).select("unique_id")
     expected = {r[0] for r in every.where(F.crc32("unique_id") % 2 == 1).collect()}
     assert expected and {r[0] for r in kept.select("unique_id").collect()} == expected
+
+
+RULES = "priority int, service_name string, activity string, procedure_performed string, code string"
+
+
+def test_first_matching_rule_of_a_table(spark):
+    rules = spark.createDataFrame(
+        [(30, "TOP", None, None, "99"), (10, "TOP", "MA treatment ", "ERPC", "07"), (20, "top", "MA Treatment", None, "06"),
+         (40, None, "Coil Check", None, "11"), (5, "SRH", "Coil Check", "x", "never")], RULES)
+    rows = [("TOP", "MA Treatment", "erpc ", "07"), ("TOP ", "ma treatment", None, "06"), ("TOP", "Other", "x", "99"),
+            ("SRH", "COIL CHECK", None, "11"), (None, "Coil Check", "y", "11"), ("SRH", "Other", None, None), (None, None, None, None),
+            ("TOP", None, None, "99")]
+    df = spark.createDataFrame([(*r, "old") for r in rows + rows[:1]],
+                               "service_name string, activity string, procedure_performed string, want string, code string")
+    found = match_rules(df, rules, ["service_name", "activity", "procedure_performed"]).collect()
+    assert len(found) == 9 and all(r.code == r.want for r in found)
+    assert {r.code for r in match_rules(df, rules.limit(0), ["service_name"]).collect()} == {None}
+
+
+CARE_CODES_SQL = """
+SELECT c.unique_id, arg_min(r.code, r.priority) AS code
+FROM (SELECT * FROM patient_activity QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY loaded_at DESC) = 1) c
+JOIN care_activity_rules r
+  ON (r.service_name IS NULL OR lower(rtrim(r.service_name)) = lower(rtrim(c.service_name)))
+ AND (r.activity IS NULL OR lower(rtrim(r.activity)) = lower(rtrim(c.activity)))
+ AND (r.procedure_performed IS NULL OR lower(rtrim(r.procedure_performed)) = lower(rtrim(c.procedure_performed)))
+GROUP BY 1
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_attendances_carry_the_code_of_their_rule(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    by_rule = dict(duck(root).execute(CARE_CODES_SQL).fetchall())
+    activity, sites, types = X._wh(spark, root)
+    names = {r.unique_id: r.activity.rstrip().lower() for r in activity.select("unique_id", "activity").collect()}
+    coded = X.attendance_coding(activity, sites, types, scan_table(spark, root, "care_activity_rules")).collect()
+    ruled = [r for r in coded if r.unique_id in by_rule and names[r.unique_id] != "telemedicine collection"]
+    assert ruled and all(r.srh_care_activity_1 == by_rule[r.unique_id] for r in ruled)
+    assert {r.srh_care_activity_1 for r in coded if r.unique_id not in by_rule} <= {None, "00", "01", "19", "20", "21"}

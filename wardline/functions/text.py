@@ -8,6 +8,7 @@ these helpers so the rule lives in one place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -68,10 +69,10 @@ def concat_lenient(*cols: Column | str) -> Column:
 
 
 def replace_chain(c: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
-    """Apply literal substring replacements in the given order."""
+    """Apply substring replacements in the given order, whatever the case of the text."""
     out = col_(c)
     for old, new in pairs:
-        out = F.replace(out, F.lit(old), F.lit(new))
+        out = F.regexp_replace(out, "(?iu)" + re.escape(old), re.sub(r"([\\$])", r"\\\1", new))
     return out
 
 

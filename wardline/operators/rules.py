@@ -1,21 +1,22 @@
 """Ordered first-match rule coding.
 
-Rules are data: each has a priority, a list of field tests that must all
-hold, and the code it assigns.  ``classify_rules`` turns the list into one
-``CASE WHEN`` chain, which stays inside whole-stage code generation however
-many rules there are.  Field tests ignore case and trailing spaces; a NULL
-field fails every test.
+Rules are data: each has a priority, tests that must all hold, and the code
+it assigns.  ``classify_rules`` takes a list with any kind of field tests and
+turns it into one ``CASE WHEN`` chain; ``match_rules`` joins to a rule table
+that names the values it asks for.  Field tests ignore case and trailing
+spaces; a NULL field fails every test.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import text_contains, text_in, text_is
+from wardline.functions.text import text_contains, text_in, text_is, text_key
 
 Test = tuple[str, str, object]
 
@@ -64,3 +65,27 @@ def classify_rules(rules: Sequence[Rule], default: str | None) -> tuple[Column,
     if code is None:
         return F.lit(default), F.lit(None).cast("int")
     return code.otherwise(F.lit(default)), prio.cast("int")
+
+
+def match_rules(df: DataFrame, rules: DataFrame, fields: Sequence[str], code: str = "code",
+                priority: str = "priority") -> DataFrame:
+    """Add ``code`` of the first rule that each row meets, NULL where there is none.
+
+    ``rules`` has the same ``fields`` with the values a rule asks for (NULL
+    matches anything), its ``priority`` (lowest first; the smallest code on
+    ties) and its ``code``.  The rules are matched once per combination of
+    values that occurs, by an equality join: a combination is looked up with
+    every choice of its fields left open.
+    """
+    keys = [f"_{f}_key" for f in fields]
+    keyed = df.withColumns({k: text_key(f) for k, f in zip(keys, fields)})
+    seen = keyed.select(*keys).distinct()
+    looked_up = [F.struct(*[F.when(F.lit(asked), F.col(k)).alias(k) for asked, k in zip(choice, keys)])
+                 for choice in product((True, False), repeat=len(keys))]
+    first = (rules.groupBy(F.struct(*[text_key(f).alias(k) for k, f in zip(keys, fields)]).alias("_asked"))
+             .agg(F.min(F.struct(priority, code)).alias("_first")))
+    coded = (seen.withColumn("_asked", F.explode(F.array(*looked_up))).join(first, "_asked")
+             .groupBy(*keys).agg(F.min("_first")[code].alias("_code"))
+             .select(*[F.col(k).alias(f"{k}_") for k in keys], "_code"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
+    return keyed.join(coded, same, "left").select(*[c for c in df.columns if c != code], F.col("_code").alias(code))

@@ -35,7 +35,7 @@ from wardline.functions.dates import as_date, year_boundaries
 from wardline.functions.text import normalize_code, text_contains, text_in, text_is
 from wardline.operators.lookups import semi_join_dimension, with_activity_type
 from wardline.operators.relational import asof_previous
-from wardline.operators.rules import Rule, classify_rules
+from wardline.operators.rules import match_rules
 from wardline.operators.versions import current_versions
 from wardline.session import run_folder
 from wardline.sources.tables import Warehouse, publish_view, scan_table
@@ -63,7 +63,6 @@ class ExtractParams:
     excluded_clinics: tuple[str, ...] = ()
     excluded_outcomes: tuple[str, ...] = ()  # appointment outcomes that rule out a device procedure
     clinic_recodes: dict[str, str] = field(default_factory=dict)
-    care_rules: tuple[Rule, ...] = ()  # ordered care activity rules; empty: CARE_ACTIVITY_RULES
 
 
 DEFAULT = ExtractParams()
@@ -443,45 +442,39 @@ MAIN_METHOD_CODES = {
     "Vaginal Ring": "05", "Contraception Patch": "06", "Combined Pill": "07", "Pill": "07", "POP": "08",
 }
 
-# Care activity codes by service and activity (first match wins).
-CARE_ACTIVITY_RULES = [
-    Rule(10, [("service_name", "is", "Counselling"), ("activity", "is", "Counselling Session")], "05"),
-    Rule(11, [("service_name", "is", "Counselling"), ("activity", "is", "Pregnancy Options Counselling")], "05"),
-    Rule(12, [("service_name", "is", "Counselling"), ("activity", "is", "Counselling Follow Up")], "10"),
-    Rule(20, [("service_name", "is", "TOP"), ("activity", "contains", "Scan")], "27"),
-    Rule(21, [("service_name", "is", "TOP"), ("source_type", "is", "Ultrasound")], "27"),
-    Rule(22, [("service_name", "is", "TOP"), ("activity", "contains", "Consultation")], "04"),
-    Rule(23, [("service_name", "is", "TOP"), ("activity", "is", "Pre Assessment")], "00"),
-    Rule(24, [("service_name", "is", "TOP"), ("activity", "contains", "Surgical")], "07"),
-    Rule(25, [("service_name", "is", "TOP"), ("activity", "contains", "MA Treatment")], "06"),
-    Rule(26, [("service_name", "is", "TOP"), ("activity", "is", "Telemedicine Treatment")], "06"),
-    Rule(27, [("service_name", "is", "TOP"), ("activity", "is", "Telemedicine Collection"),
-              ("previous_method", "not_null", None)], "01"),
-    Rule(28, [("service_name", "is", "TOP"), ("activity", "is", "Telemedicine Collection")], "00"),
-    Rule(29, [("service_name", "is", "TOP"), ("activity", "is", "Aftercare Call")], "08"),
-    Rule(30, [("source_type", "in", ("Pathology", "HIV & Syphilis"))], "34"),
-    Rule(40, [("service_name", "is", "Vasectomy"), ("activity", "is", "Vasectomy Consultation")], "14"),
-    Rule(41, [("service_name", "is", "Vasectomy"), ("activity", "is", "Vasectomy Procedure")], "15"),
-    Rule(42, [("service_name", "is", "Vasectomy"), ("activity", "is", "Semen Analysis")], "16"),
-    Rule(50, [("medication_previous", "is", "Implant")], "19"),
-    Rule(51, [("medication_previous", "is", "IUS")], "20"),
-    Rule(52, [("medication_previous", "is", "IUD")], "21"),
-    Rule(60, [("activity", "contains", "LARC"), ("current_method", "not_null", None)], "01"),
-]
+# Care activity codes of attendances without a rule of their own, by the device used before.
+PREVIOUS_DEVICE_CODES = {"Implant": "19", "IUS": "20", "IUD": "21"}
+
+
+def care_activity_code(by_rule: Column) -> Column:
+    """Care activity of an attendance, from its rule and the devices found for it.
+
+    A remote collection that replaces a device counts as 01 whatever its rule
+    says.  Without a rule the previous device decides, then a device handed
+    out at a consultation (01), then the device procedure.
+    """
+    replaces = text_is("activity", "Telemedicine Collection") & F.col("medication_previous").isNotNull()
+    previous = F.create_map(*[F.lit(x) for kv in PREVIOUS_DEVICE_CODES.items() for x in kv])
+    handed_out = text_contains("activity", "LARC") & F.col("current_method").isNotNull()
+    return F.coalesce(F.when(replaces, "01"), by_rule, F.try_element_at(previous, F.col("medication_previous")),
+                      F.when(handed_out, "01"), F.col("_po_code"))
+
 
 # Care activity codes that imply a female patient.
 FEMALE_ONLY_CARE_CODES = ("02", "04", "06", "07", "08", "09", "11", "18", "19", "20", "21", "22", "23", "24",
                           "25", "26", "29", "35", "36", "37")
 
 
-def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
+def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: DataFrame, care_rules: DataFrame,
                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
     """Code every attendance of the extract (in-scope rows that are not medications).
 
+    ``care_rules`` gives the care activity by service, activity and procedure.
     ``postcodes(pcds, lsoa, local_authority)`` is the postcode directory; without it
     residence codes are the unknown sentinel.
     """
-    rows = in_scope(activity, sites, p).where(~text_is("source_type", "Medication"))
+    rows = match_rules(in_scope(activity, sites, p).where(~text_is("source_type", "Medication")), care_rules,
+                       ["service_name", "activity", "procedure_performed"])
     transitions = method_transitions(activity, sites, activity_types, p).select(
         F.col("appointment_unique_id").alias("unique_id"), F.col("current_method").alias("_mt_current"),
         F.col("previous_method").alias("_mt_previous"), F.col("method_status").alias("_mt_status"))
@@ -506,7 +499,6 @@ def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: Dat
               .when(text_is("service_name", "TOP"), "2").when(text_is("service_name", "Vasectomy"), "1")
               .otherwise("X"))
     remote = text_contains("activity", "phone") | text_contains("activity", "tele")
-    care, _ = classify_rules(list(p.care_rules or CARE_ACTIVITY_RULES), None)
     method_map = F.create_map(*[F.lit(x) for kv in MAIN_METHOD_CODES.items() for x in kv])
     main = F.coalesce(F.try_element_at(method_map, F.col("current_method")), F.col("current_method"))
     return coded.select(
@@ -522,7 +514,7 @@ def attendance_coding(activity: DataFrame, sites: DataFrame, activity_types: Dat
         F.when(remote, "02").otherwise("01").alias("consultation_medium_used"),
         F.when(remote, "A01").otherwise("B01").alias("location_type"),
         F.col("_status").alias("contraception_method_status"), main.alias("contraception_main_method"),
-        F.coalesce(care, F.col("_po_code")).alias("srh_care_activity_1"))
+        care_activity_code(F.col("code")).alias("srh_care_activity_1"))
 
 
 def postcode_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -530,7 +522,7 @@ def postcode_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_attendance_coding(spark: SparkSession, root: str) -> DataFrame:
-    return attendance_coding(*_wh(spark, root), postcode_directory(spark, root))
+    return attendance_coding(*_wh(spark, root), Warehouse(spark, root).care_activity_rules, postcode_directory(spark, root))
 
 
 # ---------------------------------------------------------------- 7. the extract
@@ -554,10 +546,10 @@ def first_activity_ids(activity: DataFrame) -> DataFrame:
         F.min_by("unique_id", F.struct("activity_date", "unique_id")).alias("unique_id")).select("unique_id")
 
 
-def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
+def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: DataFrame, care_rules: DataFrame,
                        postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
     """The extract's record of every attendance it keeps: ``unique_id`` and the 25 columns, nine always blank."""
-    coded = attendance_coding(activity, sites, activity_types, postcodes, p)
+    coded = attendance_coding(activity, sites, activity_types, care_rules, postcodes, p)
     coded = coded.where(~F.col("monitoring_contract").isin(list(p.excluded_contracts)))
     best = coded.groupBy("unique_id").agg(F.max_by(F.struct(*coded.columns), F.struct(
         F.col("contraception_method_status"), -F.coalesce(F.expr("try_cast(contraception_main_method AS double)"),
@@ -591,15 +583,16 @@ def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: Da
     return out.select("unique_id", *EXTRACT_COLUMNS)
 
 
-def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: DataFrame,
+def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: DataFrame, care_rules: DataFrame,
                        postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
     """The published extract: the different records of all attendances."""
-    return attendance_records(activity, sites, activity_types, postcodes, p).select(*EXTRACT_COLUMNS).distinct()
+    return attendance_records(activity, sites, activity_types, care_rules, postcodes, p).select(*EXTRACT_COLUMNS).distinct()
 
 
 def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:
     """Build the extract and publish it as the session view ``attendance_extract``."""
-    return publish_view(attendance_extract(*_wh(spark, root), postcode_directory(spark, root)), "attendance_extract")
+    records = attendance_extract(*_wh(spark, root), Warehouse(spark, root).care_activity_rules, postcode_directory(spark, root))
+    return publish_view(records, "attendance_extract")
 
 
 SUBMITTED_AT = dt.datetime(2025, 4, 2)
@@ -628,7 +621,8 @@ def run_extract_amendments(spark: SparkSession, root: str, submitted_at: dt.date
     """Amendments since ``submitted_at``, when the extract held only what had been loaded before."""
     wh = Warehouse(spark, root)
     loaded_before = wh.patient_activity.where(F.col("loaded_at") < F.lit(submitted_at).cast("timestamp_ntz"))
-    sides = [attendance_records(extract_activity(spark, rows), wh.sites, wh.activity_types, postcode_directory(spark, root))
+    sides = [attendance_records(extract_activity(spark, rows), wh.sites, wh.activity_types, wh.care_activity_rules,
+                                postcode_directory(spark, root))
              for rows in (loaded_before, wh.patient_activity)]
     return extract_amendments(*sides)
 
@@ -647,4 +641,4 @@ def extract_submission_summary(extract: DataFrame) -> DataFrame:
 
 
 def run_extract_submission_summary(spark: SparkSession, root: str) -> DataFrame:
-    return extract_submission_summary(attendance_extract(*_wh(spark, root)))
+    return extract_submission_summary(attendance_extract(*_wh(spark, root), Warehouse(spark, root).care_activity_rules))

@@ -94,6 +94,12 @@ LEAVE_SPANS = _schema(
     ("pay_code_description", S),
 )
 
+CARE_ACTIVITY_RULES = _schema(
+    ("rule_id", L), ("priority", I), ("service_name", S), ("activity", S), ("procedure_performed", S), ("code", S),
+)
+
+POSTCODE_DIRECTORY = _schema(("postcode", S), ("lsoa", S), ("local_authority", S))
+
 TABLES: dict[str, T.StructType] = {
     "patient_activity": PATIENT_ACTIVITY,
     "activity_types": ACTIVITY_TYPES,
@@ -107,4 +113,6 @@ TABLES: dict[str, T.StructType] = {
     "staff_assignments": STAFF_ASSIGNMENTS,
     "pay_summary": PAY_SUMMARY,
     "leave_spans": LEAVE_SPANS,
+    "care_activity_rules": CARE_ACTIVITY_RULES,
+    "postcode_directory": POSTCODE_DIRECTORY,
 }
