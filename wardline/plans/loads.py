@@ -1,15 +1,16 @@
 """Loads: ingest with quarantine, keyed upsert, rolling and full refreshes.
 
-Every load publishes a new version of its target through
-:class:`~wardline.sources.sinks.VersionedTable`, so a stopped run never
-leaves a half-written table visible and a rerun simply publishes the same
-content again.
+Every load publishes its target by one commit record, so a stopped run never
+leaves a half-written table visible.  Upserts and rolling refreshes write only
+the months they change; full loads and ingests write a new version of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from wardline.operators.lookups import in_dimension
 from wardline.operators.updates import delete_where
 from wardline.operators.versions import latest_by
 from wardline.session import run_folder
+from wardline.sources.monthly import MonthlyTable, months_in
 from wardline.sources.schemas import BOOKING_HISTORY, EMPLOYEES, PATIENT_ACTIVITY, TABLES
 from wardline.sources.sinks import VersionedTable
 from wardline.sources.tables import Warehouse, scan_table, table_path
@@ -151,11 +153,17 @@ def upsert_latest(table: DataFrame, batch: DataFrame, key: str = "unique_id", ve
     return untouched.unionByName(touched)
 
 
-def upsert_into(spark: SparkSession, target: VersionedTable, batch: DataFrame, schema: T.StructType,
-                key: str = "unique_id", version: str = "loaded_at") -> int:
-    """Upsert ``batch`` into the versioned table ``target``; returns the row count."""
-    merged = upsert_latest(target.read(schema), batch.select(*schema.names), key, version)
-    return target.commit(merged)
+def upsert_into(target: MonthlyTable, batch: DataFrame, key: str = "unique_id", version: str = "loaded_at") -> set[dt.date | None]:
+    """Upsert ``batch`` into ``target`` and return the months written: those its rows are dated in, now or before.
+
+    The months of earlier versions are found by a scan of the keys and dates alone.
+    """
+    batch = batch.select(*target.schema.names)
+    earlier = target.read().select(key, target.date_column).join(batch.select(key).distinct(), key, "left_semi")
+    months = months_in(earlier, target.date_column) | months_in(batch, target.date_column)
+    if months:
+        target.replace(upsert_latest(target.read(months), batch, key, version), months)
+    return months
 
 
 # ---------------------------------------------------------------- refreshes
@@ -183,11 +191,19 @@ def publish(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     return table.read(df.schema)
 
 
-def payroll_rolling_refresh(spark: SparkSession, target_path: str, target: DataFrame, stage: DataFrame,
-                            as_of: dt.date = dt.date(2025, 12, 31), days: int = 100) -> DataFrame:
-    """Publish the rolled payroll table and return it."""
-    refreshed = rolling_refresh(target, stage, "pay_date", as_of, days)
-    return publish(spark, target_path, refreshed)
+def refresh_recent(target: MonthlyTable, stage: DataFrame, as_of: dt.date, days: int = 100, label: str | None = None) -> int:
+    """Apply :func:`rolling_refresh` to a stored table and return its number of rows.
+
+    Only months from the cutoff on, and older ones that staged rows are dated
+    in, are read and written.  A run repeated under its ``label`` changes nothing.
+    """
+    done = target.finished(label) if label else None
+    if done is not None:
+        return done
+    first = (as_of - dt.timedelta(days=days)).replace(day=1)
+    months = {m for m in target.parts() if m is not None and m >= first} | months_in(stage, target.date_column)
+    target.replace(rolling_refresh(target.read(months), stage, target.date_column, as_of, days), months, label)
+    return sum(part.rows for part in target.parts().values())
 
 
 def hr_table_refresh(spark: SparkSession, target_path: str, stage: DataFrame,
@@ -203,34 +219,41 @@ REPORT_SCHEMA = "manifest_id int, table_name string, mode string, rows_written l
 
 def load_manifest(spark: SparkSession, manifest: DataFrame, stage_of: Callable[[str], DataFrame],
                   target_root: str, as_of: dt.date = dt.date(2025, 12, 31), days: int = 100,
-                  existing_of: Callable[[str], DataFrame] | None = None,
-                  date_columns: dict[str, str] | None = None) -> DataFrame:
-    """Refresh every table listed in ``manifest(manifest_id, table_name, mode)``.
-
-    The manifest is a small control table, walked in id order on the
-    driver; each entry is one distributed write.  ``full`` conforms the
-    stage to the target schema and replaces the target; ``rolling`` applies
-    :func:`rolling_refresh` on the table's date column, starting from
-    ``existing_of(name)`` when the target has not been published yet.
+                  existing_of: Callable[[str], DataFrame] | None = None, date_columns: dict[str, str] | None = None,
+                  run_id: str | None = None, at_once: int = 4) -> DataFrame:
+    """Refresh every table listed in ``manifest(manifest_id, table_name, mode)`` and report its rows afterwards.
+
+    The manifest is a small control table.  Its entries start in id order, up
+    to ``at_once`` side by side, and each is one distributed write.  ``full``
+    conforms the stage to the target schema and replaces the target;
+    ``rolling`` applies :func:`refresh_recent` on the table's date column, after
+    publishing ``existing_of(name)`` if the target is new.  Every write carries
+    ``run_id``: when a stopped run is started again under the same id, tables it
+    had finished are left as they are.
     """
     date_columns = date_columns or {"pay_summary": "pay_date"}
-    report = []
-    for row in manifest.orderBy("manifest_id").collect():
-        name, mode = row["table_name"], row["mode"]
-        target = VersionedTable(spark, f"{target_root}/{name}")
+    run = run_id or uuid.uuid4().hex
+    entries = [(int(r["manifest_id"]), r["table_name"], r["mode"]) for r in manifest.orderBy("manifest_id").collect()]
+    if len({name for _, name, _ in entries}) < len(entries):
+        raise ValueError("a table is listed twice")
+    for _, name, mode in entries:
+        if mode not in ("full", "rolling"):
+            raise ValueError(f"unknown load mode {mode!r} for {name}")
+
+    def load(entry: tuple[int, str, str]) -> tuple[int, str, str, int]:
+        number, name, mode = entry
         schema = TABLES[name]
-        stage = conform_to_schema(stage_of(name), schema)
         if mode == "full":
-            rows = target.commit(stage)
-        elif mode == "rolling":
-            if target.exists():
-                existing = target.read(schema)
-            elif existing_of is not None:
-                existing = conform_to_schema(existing_of(name), schema)
-            else:
-                existing = spark.createDataFrame([], schema)
-            rows = target.commit(rolling_refresh(existing, stage, date_columns[name], as_of, days))
+            target = VersionedTable(spark, f"{target_root}/{name}")
+            done = target.finished(run)
+            rows = target.commit(full_refresh(stage_of(name), schema), label=run) if done is None else done
         else:
-            raise ValueError(f"unknown load mode {mode!r} for {name}")
-        report.append((int(row["manifest_id"]), name, mode, int(rows)))
+            recent = MonthlyTable(spark, f"{target_root}/{name}", schema, date_columns[name])
+            if existing_of is not None and not recent.parts():
+                recent.replace(conform_to_schema(existing_of(name), schema))
+            rows = refresh_recent(recent, conform_to_schema(stage_of(name), schema), as_of, days, run)
+        return number, name, mode, int(rows)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        report = list(pool.map(load, entries))
     return spark.createDataFrame(report, REPORT_SCHEMA)

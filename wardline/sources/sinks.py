@@ -29,6 +29,7 @@ COMMITS = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("through", T.LongType()),
+    T.StructField("label", T.StringType()),
 ])
 
 
@@ -90,10 +91,18 @@ class VersionedTable:
         head = self.latest()
         return head[2] if head else 0
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None, through: int | None = None) -> int:
+    def finished(self, label: str) -> int | None:
+        """Rows that the write with this label left in the table, or None if it has not finished."""
+        commits = self._commits()
+        found = commits.where(F.col("label") == label).select("rows").take(1) if commits is not None else []
+        return found[0].rows if found else None
+
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None, through: int | None = None,
+               label: str | None = None) -> int:
         """Write ``df`` as the next version and publish it; returns the row count.
 
-        ``through`` records how far an incremental log has been folded in.
+        ``through`` records how far an incremental log has been folded in,
+        ``label`` names the run that writes.
         """
         head = self.latest()
         version = (head[0] + 1) if head else 1
@@ -101,7 +110,7 @@ class VersionedTable:
         write_table(df, folder, partition_by)
         rows = self.spark.read.schema(df.schema).parquet(folder).count()
         record = self.spark.createDataFrame(
-            [(version, folder, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), through)], COMMITS)
+            [(version, folder, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), through, label)], COMMITS)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return rows
 
