@@ -59,3 +59,14 @@ def in_dimension(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
 def semi_join_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``dim``."""
     return df.join(dim.select(key).distinct(), key, "left_semi")
+
+
+def join_spread(df: DataFrame, dim: DataFrame, key: str, spread_by: str, parts: int = 64) -> DataFrame:
+    """Left join to one dimension row per ``key`` where few keys hold most rows.
+
+    Every dimension row is repeated ``parts`` times and each key's rows are
+    dealt to the copies by a hash of ``spread_by``, so no task gets a whole key.
+    """
+    copies = dim.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")

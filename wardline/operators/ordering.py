@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,6 +17,16 @@ def in_order(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def write_in_order(df: DataFrame, order: Sequence[Column | str], path: str) -> None:
+    """Write ``df`` as files that each hold one range of ``order``, sorted."""
+    in_order(df, order).write.parquet(path)
+
+
+def read_in_order(spark: SparkSession, path: str, order: Sequence[str]) -> DataFrame:
+    """The rows written by :func:`write_in_order`, in that order: files alone are read in any."""
+    return in_order(spark.read.parquet(path), order)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows 1, 2, 3 ... in ``order`` as column ``name``.
 

@@ -37,6 +37,7 @@ from wardline.operators.lookups import semi_join_dimension, with_activity_type
 from wardline.operators.relational import asof_previous
 from wardline.operators.rules import match_rules
 from wardline.operators.versions import current_versions
+from wardline.plans.first_contacts import first_activities
 from wardline.session import run_folder
 from wardline.sources.tables import Warehouse, publish_view, scan_table
 
@@ -540,22 +541,22 @@ BLANK_COLUMNS = ["contraception_other_method_1", "contraception_other_method_2",
                  "srh_care_activity_4", "srh_care_activity_5", "srh_care_activity_6"]
 
 
-def first_activity_ids(activity: DataFrame) -> DataFrame:
-    """Each patient's first-ever activity id over all history (no period filter)."""
-    return activity.groupBy("patient_id").agg(
-        F.min_by("unique_id", F.struct("activity_date", "unique_id")).alias("unique_id")).select("unique_id")
-
-
 def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: DataFrame, care_rules: DataFrame,
-                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
-    """The extract's record of every attendance it keeps: ``unique_id`` and the 25 columns, nine always blank."""
+                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT,
+                       first_contacts: DataFrame | None = None) -> DataFrame:
+    """The extract's record of every attendance it keeps: ``unique_id`` and the 25 columns, nine always blank.
+
+    ``first_contacts`` is the kept table of first activities; without it they
+    are found in all of ``activity``.
+    """
     coded = attendance_coding(activity, sites, activity_types, care_rules, postcodes, p)
     coded = coded.where(~F.col("monitoring_contract").isin(list(p.excluded_contracts)))
     best = coded.groupBy("unique_id").agg(F.max_by(F.struct(*coded.columns), F.struct(
         F.col("contraception_method_status"), -F.coalesce(F.expr("try_cast(contraception_main_method AS double)"),
                                                           F.lit(0.0)))).alias("r"))
     best = best.select("r.*")
-    firsts = first_activity_ids(activity).withColumn("_first", F.lit(True))
+    known = first_activities(activity) if first_contacts is None else first_contacts
+    firsts = known.select("unique_id", F.lit(True).alias("_first"))
     rows = best.join(firsts, "unique_id", "left")
     care = F.col("srh_care_activity_1")
     rows = rows.where(care.isNotNull() & (care != "00"))
@@ -584,9 +585,10 @@ def attendance_records(activity: DataFrame, sites: DataFrame, activity_types: Da
 
 
 def attendance_extract(activity: DataFrame, sites: DataFrame, activity_types: DataFrame, care_rules: DataFrame,
-                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT) -> DataFrame:
+                       postcodes: DataFrame | None = None, p: ExtractParams = DEFAULT,
+                       first_contacts: DataFrame | None = None) -> DataFrame:
     """The published extract: the different records of all attendances."""
-    return attendance_records(activity, sites, activity_types, care_rules, postcodes, p).select(*EXTRACT_COLUMNS).distinct()
+    return attendance_records(activity, sites, activity_types, care_rules, postcodes, p, first_contacts).select(*EXTRACT_COLUMNS).distinct()
 
 
 def run_attendance_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.lookups import join_spread
 from wardline.operators.updates import update_from, update_where_keyed
 from wardline.plans.activity import CURRENT_SQL, current_activity
 from wardline.session import run_folder
@@ -75,7 +76,7 @@ def conform_site_codes(activity: DataFrame, audit: DataFrame) -> DataFrame:
     conflicted = per_hospital.where(F.col("_variants") > 1).select(
         "hospital", F.col("_main.main_nhs_location").alias("_loc"),
         F.col("_main.main_hospital_type").alias("_type"), F.lit(True).alias("changed"))
-    joined = activity.join(conflicted, "hospital", "left")
+    joined = join_spread(activity, conflicted, "hospital", "unique_id")
     hit = F.coalesce(F.col("changed"), F.lit(False))
     cols = [F.when(hit, F.col("_loc")).otherwise(F.col("nhs_location")).alias("nhs_location") if c == "nhs_location"
             else F.when(hit, F.col("_type")).otherwise(F.col("hospital_type")).alias("hospital_type")
