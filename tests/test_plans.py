@@ -47,3 +47,12 @@ def test_plan_shape(spark, sf001, run):
         assert op not in physical, op
     # A window without PARTITION BY runs in one task behind a single-partition exchange.
     assert "SinglePartition" not in physical
+
+
+def test_previous_medication_reads_patient_buckets_without_a_shuffle(spark, sf001):
+    from wardline.plans import extract
+    from wardline.sources.tables import Warehouse
+    wh = Warehouse(spark, sf001)
+    activity = extract.extract_activity(spark, wh.patient_activity)
+    plan = extract.previous_medication(activity, wh.activity_types)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Bucketed: true" in plan and "hashpartitioning(patient_id" not in plan

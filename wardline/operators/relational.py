@@ -136,16 +136,14 @@ def join_point_in_time(df: DataFrame, dim: DataFrame, key: str, as_of: dt.date,
 def asof_previous(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     """For each row, the latest date of the same key strictly before its own, with a value from that date.
 
-    Rows are reduced to one per key and date before the look-back window,
-    so the window sorts distinct dates.  The value of the previous date is
-    its maximum when several rows share it; a NULL value still wins over
-    older dates.
+    One running window per key, so a table stored in buckets of ``key`` is not
+    shuffled.  The value of the previous date is its maximum when several rows
+    share it; a NULL value still wins over older dates.
     """
-    days = df.groupBy(key, date).agg(F.max(value).alias("_v"))
-    w = Window.partitionBy(key).orderBy(date)
-    prev = days.select(key, date, F.lag(date).over(w).alias(f"previous_{date}"),
-                       F.lag("_v").over(w).alias(f"previous_{value}"))
-    return df.join(prev, [key, date], "left")
+    day = F.datediff(date, F.lit(dt.date(1970, 1, 1)))
+    earlier = Window.partitionBy(key).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    found = df.withColumn("_previous", F.max(F.when(F.col(date).isNotNull(), F.struct(date, value))).over(earlier))
+    return found.select(*df.columns, F.col("_previous")[date].alias(f"previous_{date}"), F.col("_previous")[value].alias(f"previous_{value}"))
 
 
 def join_later_events(df: DataFrame, events: DataFrame, key: str, date: str, event_date: str) -> DataFrame:

@@ -39,6 +39,7 @@ from wardline.operators.rules import match_rules
 from wardline.operators.versions import current_versions
 from wardline.plans.first_contacts import first_activities
 from wardline.session import run_folder
+from wardline.sources.sinks import store_in_buckets
 from wardline.sources.tables import Warehouse, publish_view, scan_table
 
 # Appointment statuses that count as an attendance.
@@ -142,19 +143,17 @@ EXTRACT_ACTIVITY_COLUMNS = [
 
 
 def extract_activity(spark: SparkSession, activity_raw: DataFrame) -> DataFrame:
-    """Current versions of the columns the extract reads, written once as Parquet.
+    """Current versions of the columns the extract reads, written once as Parquet in buckets of patients.
 
     Every stage of the extract reads the activity table several times (the
     period's attendances, all-history look-backs, relinking candidates).
     Writing the current rows once to a run folder under the shared work root
     means the de-duplication runs once per job, each stage scans columnar
-    files with pruning, and a lost executor never replays the
-    de-duplication.
+    files with pruning, look-backs per patient need no shuffle, and a lost
+    executor never replays the de-duplication.
     """
     current = current_versions(activity_raw.select(*EXTRACT_ACTIVITY_COLUMNS, "loaded_at")).drop("loaded_at")
-    path = run_folder(spark, "extract_activity")
-    current.write.parquet(path)
-    return spark.read.parquet(path)
+    return store_in_buckets(current, run_folder(spark, "extract_activity"), "patient_id", "activity_date", activity_raw.count())
 
 
 def _wh(spark: SparkSession, root: str):

@@ -33,6 +33,9 @@ COMMITS = T.StructType([
 ])
 
 
+BUCKET_ROWS = 500_000
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet to ``path`` and return the path."""
@@ -43,6 +46,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def store_in_buckets(df: DataFrame, path: str, key: str, order: str, rows: int) -> DataFrame:
+    """Write ``df`` in buckets of ``key``, sorted by ``order`` within it, and return the stored rows.
+
+    Windows and aggregations per ``key`` then read the buckets as they are,
+    without a shuffle.  The number of buckets follows ``rows``, about how many
+    there are, between one per core and one per shuffle partition.  The
+    catalog entry that carries the layout is dropped again; the files stay.
+    """
+    spark, name = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(most, max(spark.sparkContext.defaultParallelism, rows // BUCKET_ROWS))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, order).option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """``INSERT ... SELECT``: add rows to a Parquet table."""
     df.write.mode("append").parquet(path)
