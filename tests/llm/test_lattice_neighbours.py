@@ -78,3 +78,10 @@ def test_recall_on_embeddings(spark, sf001):
     want = brute(rows)
     got = {r.vec_id: (r.n_links, r.component_id) for r in near.run_near_vectors(spark, sf001).collect()}
     assert got == want
+
+
+def test_vectors_of_different_length_do_not_link(spark):
+    rows = [(i, [1.0, 2.0 + i / 1000, 3.0] * (8 if i % 2 else 5), 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near.near_vectors(docs).collect()}
+    assert got == {i: (99, i % 2) for i in range(200)}

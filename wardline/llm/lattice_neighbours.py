@@ -149,6 +149,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     ``component_id`` (smallest id reachable) and ``kept`` (it names its own
     component).  A vector that is null, empty or zero, or holds a null or
     non-finite number, links with nothing, and neither does one without label.
+    Vectors of different length never link.
     Every reported link is exact; a pair far apart in all tables can be missed.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
@@ -175,7 +176,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
            .withColumn("split", F.col("other") != F.col("block"))
            .withColumn("meeting", F.xxhash64("at", F.least("block", "other"), F.greatest("block", "other")))
            .withColumn("part", F.pmod("meeting", F.lit(parts))))
-    found = stored(met.groupBy("table", "part").applyInPandas(_compare(threshold), "rep long, links long, lowest long"))
+    by_length = met.groupBy("table", "part", F.size("embedding"))
+    found = stored(by_length.applyInPandas(_compare(threshold), "rep long, links long, lowest long"))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("rep").alias("src"), F.col("lowest").alias("dst")))
     labelled = (groups.join(links, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
