@@ -45,7 +45,7 @@ def test_refit_is_not_coded_as_removal(spark, sf001, dimensions):
     rows = attendances(spark, sf001, [
         {"unique_id": "r", "activity": "Coil Removal", "procedure_performed": "Removal of IUD"},
         {"unique_id": "f", "activity": "Coil Fitting", "procedure_performed": "Insertion of IUD"}])
-    codes = {r.unique_id: r.srh_care_activity_1 for r in extract.attendance_coding(rows, *dimensions).collect()}
+    codes = {r.unique_id: r.srh_care_activity_1 for r in extract.attendance_coding(rows, *dimensions, scan_table(spark, sf001, "care_activity_rules")).collect()}
     assert codes == {"r": "01", "f": "01"}
 
 
@@ -53,7 +53,7 @@ def test_unmapped_device_and_missing_contract(spark, sf001, dimensions):
     rows = attendances(spark, sf001, [
         {"unique_id": "m", "activity": "Odd Device", "source_type": "Medication"}, {"unique_id": "f", "activity": "Coil Fitting"},
         {"unique_id": "n", "patient_id": "2", "activity": "Coil Removal", "monitoring_contract": None}])
-    assert {r.patient_id for r in extract.attendance_extract(rows, *dimensions).collect()} <= {"1"}
+    assert {r.patient_id for r in extract.attendance_extract(rows, *dimensions, scan_table(spark, sf001, "care_activity_rules")).collect()} <= {"1"}
 
 
 def test_lookups_do_not_depend_on_size(spark):
