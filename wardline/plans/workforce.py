@@ -93,6 +93,10 @@ def leaver_candidates(employees: DataFrame, status: DataFrame, assignments: Data
     Kept only with a valid primary assignment that names a manager and a
     non-international employee group.  Several valid assignments give
     several rows; the result is distinct.
+
+    Few people leave within days of each other, so their rows are sent to the
+    staff tables; those tables grow with the organisation and are never
+    collected for a broadcast.
     """
     lo, hi = midnight(as_of), midnight(as_of + dt.timedelta(days=horizon_days))
     leavers = status.where((F.col("status_name") == "Terminated") & F.col("effective_end").isNull()
@@ -100,11 +104,12 @@ def leaver_candidates(employees: DataFrame, status: DataFrame, assignments: Data
                            & (F.col("employee_group").isNull() | ~text_contains("employee_group", "International")))
     assigned = valid_on(primary_assignments(assignments), as_of).where(F.col("manager_id").isNotNull())
     managers = employees.select(F.col("employee_id").alias("manager_id"), F.col("display_name").alias("manager"))
-    rows = (leavers.select("employee_id", "employee_group", "effective_start")
-            .join(employees.select("employee_id", "first_name", "last_name", "display_name", "login_name"),
-                  "employee_id")
+    people = (F.broadcast(leavers.select("employee_id", "employee_group", "effective_start"))
+              .join(employees.select("employee_id", "first_name", "last_name", "display_name", "login_name"),
+                    "employee_id"))
+    rows = (F.broadcast(people)
             .join(assigned.select("employee_id", "manager_id", "job_name", "site", "location_name"), "employee_id")
-            .join(managers, "manager_id", "left"))
+            .join(managers.hint("merge"), "manager_id", "left"))
     return rows.select(
         "employee_id", "first_name", "last_name", "display_name", F.col("job_name").alias("description"),
         F.col("site").alias("office"), F.col("login_name").alias("e_mail"), F.col("job_name").alias("job_title"),
