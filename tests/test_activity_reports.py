@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from wardline.plans import activity as A
@@ -28,3 +30,20 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, run, sql):
     root = request.getfixturevalue(folder)
     assert_same(run(spark, root), root, sql)
+
+
+def test_duplicate_report_tells_rows_apart_by_a_digest_of_what_it_does_not_show(spark):
+    """The rows are made up for the test."""
+    early, late = dt.datetime(2025, 6, 1, 8), dt.datetime(2025, 6, 2, 8)
+    rows = [("a", early, "Seen", 1, "x", None), ("a", early, "Seen", 1, None, "x"), ("a", early, "Seen", 1, None, "x"),
+            ("b", early, None, None, "null", "y"), ("b", late, "Seen", 2, None, "y"),
+            ("c", early, "Seen", 1, 'p","q', "r"), ("c", early, "Seen", 1, "p", 'q","r'),
+            ("e", early, "Booked", 1, "x", "y"), ("e", late, "Seen", 2, "x", "y"),
+            ("d", early, "Seen", 1, "x", "y")]
+    raw = spark.createDataFrame(rows, "unique_id string, loaded_at timestamp_ntz, appointment_status string, fee int, hospital string, sex string")
+    report = A.duplicate_activity_report(raw)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("a", 3, 1, 1, early, early, False, False), ("b", 2, 2, 0, early, late, False, False), ("c", 2, 1, 0, early, early, False, False),
+        ("e", 2, 2, 0, early, late, True, True)]
+    keys = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert keys and not any("hospital" in line or "sex" in line for line in keys)  # whole rows are never grouped or shuffled

@@ -382,17 +382,22 @@ def duplicate_activity_report(raw_activity: DataFrame) -> DataFrame:
     """Activities that arrived more than once: versions, exact repeats, changes.
 
     Whole-row copies collapse in a first, partially aggregated group-by, so a
-    row sent a million times is counted without moving a million rows.
+    row sent a million times is counted without moving a million rows.  The
+    columns that the report does not show take part as one SHA-256 digest:
+    nearly every row is its own group, and a task holds its groups in memory.
     """
-    copies = raw_activity.groupBy(*raw_activity.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    shown = ["unique_id", "loaded_at", "appointment_status", "fee"]
+    others = F.array(*[F.col(c).cast("string") for c in raw_activity.columns if c not in shown])
+    digest = F.unhex(F.sha2(F.to_json(others), 256))
+    copies = raw_activity.groupBy(*shown, digest.alias("_others")).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = copies.groupBy("unique_id").agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
         F.countDistinct("loaded_at").alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        (F.countDistinct("appointment_status") > 1).alias("status_changed"),
-        (F.countDistinct("fee") > 1).alias("fee_changed"))
+        F.coalesce(F.min("appointment_status") != F.max("appointment_status"), F.lit(False)).alias("status_changed"),
+        F.coalesce(F.min("fee") != F.max("fee"), F.lit(False)).alias("fee_changed"))
     return (per_id.where(F.col("rows") > 1)
             .select("unique_id", "rows", "versions", (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),
                     "first_loaded_at", "last_loaded_at", "status_changed", "fee_changed"))
