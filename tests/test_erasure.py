@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.plans import erasure
 from wardline.session import run_folder
+from wardline.sources.monthly import MonthlyTable
 from wardline.sources.tables import scan_table
 from oracle import rows_of_spark
 
@@ -60,3 +61,16 @@ def test_a_stopped_run_ends_the_same(spark, stored, monkeypatch):
     assert rows_of_spark(erasure.erase_patients(tables, requests, "run")) == rows_of_spark(erasure.erase_patients(whole, requests, "run"))
     for name in TABLES:
         assert rows_of_spark(getattr(tables, name).read()) == rows_of_spark(getattr(whole, name).read())
+
+
+def test_a_short_list_does_not_shuffle_the_tables(spark, stored, monkeypatch):
+    source, tables = stored
+    plans, replace = [], MonthlyTable.replace
+
+    def watched(table, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(table, rows, *args)
+
+    monkeypatch.setattr(MonthlyTable, "replace", watched)
+    erasure.erase_patients(tables, source["bookings"].where("patient % 400 = 77").select("patient"), "june")
+    assert len(plans) == len(TABLES) and all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in plans)

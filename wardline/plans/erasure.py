@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.session import run_folder
 from wardline.sources.monthly import MonthlyTable, month_of
-from wardline.sources.sinks import RunLedger
+from wardline.sources.sinks import RunLedger, materialize
 
 AUDIT = (T.StructType().add("table_name", T.StringType()).add("month", T.DateType()).add("rows_removed", T.LongType())
          .add("rows_left", T.LongType()))
@@ -36,11 +37,14 @@ def erase_rows(table: MonthlyTable, name: str, column: str, listed: DataFrame, a
     """Remove the rows whose ``column`` is in ``listed(key)``, old versions and repeats included.
 
     A NULL key is never listed.  Nothing happens if ``run`` has already written the table.
+    The keys are stored first, so that Spark knows how few they are and sends
+    them to the table instead of shuffling all its rows to meet them.
     """
     label = f"{run}-{name}"
     if table.finished(label) is not None:
         return
-    keys = listed.where("key is not null").select(F.col("key").alias("_key")).distinct()
+    keys = materialize(table.spark, listed.where("key is not null").select(F.col("key").alias("_key")).distinct(),
+                       run_folder(table.spark, "erasure_keys"))
     marked = table.read().select(column, month_of(table.date_column).alias("month")).join(keys, F.col(column) == F.col("_key"), "left")
     counts = marked.groupBy("month").agg(F.count("_key").alias("rows_removed"), F.count(F.when(F.col("_key").isNull(), 1)).alias("rows_left"))
     found = counts.where("rows_removed > 0").select(F.lit(name).alias("table_name"), "month", "rows_removed", "rows_left").collect()
