@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardline.llm import subword_sampling as sampling
+from wardline.llm import subwords
 from wardline.llm.subwords import load_vocabulary, vocabulary_file
 from wardline.sources.tables import scan_table
 
@@ -59,6 +60,28 @@ def test_decoded_column(spark):
     assert [r[0] for r in odd] == [None, ""]
 
 
+def test_very_long_text_in_bounded_lattices(monkeypatch):
+    """A long text of many different words is encoded whole, a few thousand words' lattices at a time."""
+    path, sizes = vocabulary_file(), []
+
+    def build(words, vocabulary):
+        sizes.append(sum(map(len, words)))
+        return subwords.build_lattice(words, vocabulary)
+
+    monkeypatch.setattr(sampling, "build_lattice", build)
+    text = " ".join("".join(chr(97 + n * 7 // 26 ** k % 26) for k in range(4)) for n in range(60000))
+    rows = next(sampling.encode_samples([text], [1], load_vocabulary(path), 2, 3))
+    assert len(rows) == 2 and all(sampling.decode(r[0], path) == text for r in rows)
+    assert sum(sizes) == len(text) + 1 and max(sizes) < 40000
+
+
+def test_texts_decoded_while_sampling(spark):
+    docs = spark.createDataFrame([*enumerate(TEXTS), (99, None)], "doc_id long, text string")
+    rows = sampling.sample_segmentations(docs, vocabulary_file(), samples=3, decoded_column="back").collect()
+    assert {r.doc_id for r in rows} == {*range(len(TEXTS)), 99}
+    assert all(r.back == [*TEXTS, ""][min(r.doc_id, len(TEXTS))] for r in rows)
+
+
 def test_every_sample_decodes_to_its_document(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in scan_table(spark, sf001, "documents").select("doc_id", "text").collect()}
     rows = sampling.run_sampled_segmentations(spark, sf001).select("doc_id", "text_sha256").collect()

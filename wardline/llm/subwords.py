@@ -44,6 +44,7 @@ class Vocabulary:
     hashes: list[np.ndarray]
     ids: list[np.ndarray]
     seen: np.ndarray
+    start: np.ndarray  # by length and leading bits of a hash, the first piece that has them
     scores: np.ndarray
     byte_score: float
     first_byte: int
@@ -74,14 +75,16 @@ def load_vocabulary(path: str) -> Vocabulary:
         points = np.array([[ord(c) for c in model.id_to_piece(int(i))] for i in own], np.uint64).reshape(len(own), length)
         value = np.zeros(len(own), np.uint64)
         for letter in points.T:
-            value = value * BASE + letter
+            value = (value + letter) * BASE
         rank = np.argsort(value)
         hashes.append(value[rank])
         ids.append(own[rank])
     seen = np.zeros((longest, 1 << FILTER_BITS), bool)  # by length, the leading bits of the pieces' hashes
     for row, value in zip(seen, hashes):
         row[value >> np.uint64(64 - FILTER_BITS)] = True
-    return Vocabulary(hashes, ids, seen, scores - total, -12.0, byte)
+    tops = np.arange(1 << FILTER_BITS, dtype=np.uint64) << np.uint64(64 - FILTER_BITS)
+    start = np.array([np.searchsorted(value, tops) for value in hashes], np.int32)
+    return Vocabulary(hashes, ids, seen, start, scores - total, -12.0, byte)
 
 
 @dataclass
@@ -119,17 +122,23 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> WordLattice:
     place = np.arange(nodes) - np.repeat(first, length + 1)
     size = np.where(char == LITERAL_SPACE_MARK, 3, np.where(char == SPACE, 1, 1 + (char > 127) + (char > 2047) + (char > 65535)))
     value = np.zeros(nodes, np.uint64)  # hash of the characters that end at each node, one more in every pass
-    longest = len(vocabulary.hashes)
+    longest = min(len(vocabulary.hashes), max(int(length.max(initial=0)), 1))
     piece = np.full((longest, nodes), -1, np.int32)
     chance = np.full((longest, nodes), -np.inf, np.float32)  # log scores until the recursion
     for n in range(longest):
-        value[1:] = value[:-1] * BASE + char[1:]
+        value[1:] = (value[:-1] + char[1:]) * BASE
         known = vocabulary.hashes[n]
         if not len(known):
             continue
-        ends = np.flatnonzero(vocabulary.seen[n].take((value >> np.uint64(64 - FILTER_BITS)).view(np.int64)) & (place > n))
-        at = np.minimum(np.searchsorted(known, value[ends]), len(known) - 1)
-        found = known[at] == value[ends]
+        top = (value >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+        ends = np.flatnonzero(vocabulary.seen[n].take(top) & (place > n))
+        own, at = value[ends], vocabulary.start[n].take(top[ends])
+        later = np.flatnonzero(known[at] < own)
+        while len(later):  # few pieces share their leading bits
+            later = later[at[later] < len(known) - 1]
+            at[later] += 1
+            later = later[known[at[later]] < own[later]]
+        found = known[at] == own
         ends, ids = ends[found], vocabulary.ids[n][at[found]]
         piece[n, ends] = ids
         chance[n, ends] = vocabulary.scores[ids]
